@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Comparing a Spark result with a DuckDB query stating the expected rows over the same tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ TABLES = ["clubs", "tenant_rules", "api_calls", "raw_visits", "visit_overrides",
           "sale_docs", "refund_docs"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -63,11 +63,11 @@ def compare(spark_df, expected: pd.DataFrame, float_tol: float = 1e-6) -> tuple[
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in expected.columns]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"expected rows lack columns {missing}"
     got = spark_df.toPandas()
     a, b = _rows(got, cols), _rows(expected, cols)
     if a == b:
         return True, ""
     only_a, only_b = a - b, b - a
-    return False, (f"{sum(only_a.values())} rows only in Spark, {sum(only_b.values())} only in reference; "
-                   f"e.g. spark={list(only_a)[:2]} ref={list(only_b)[:2]}")
+    return False, (f"{sum(only_a.values())} rows only in Spark, {sum(only_b.values())} only in expected; "
+                   f"e.g. spark={list(only_a)[:2]} expected={list(only_b)[:2]}")

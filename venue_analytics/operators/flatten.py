@@ -1,7 +1,7 @@
 """Flattening of nested sale and refund documents into stored tables.
 
 One ``explode`` (never the ``_outer`` variant: a document without lines
-yields no line) replaces the reference loops that grew frames row by row.
+yields no line) turns each document into its rows in a single linear pass.
 All steps are narrow: they run inside the scan's stage with no shuffle, except
 ``extract_products`` and ``distinct_documents``, which need a distinct.
 """

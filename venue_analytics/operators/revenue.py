@@ -92,7 +92,7 @@ def classify_sale_lines(lines: DataFrame, products: DataFrame, rules: DataFrame,
     rows.  A line matching rules of several categories gives one row per
     distinct (category, share).  The bar's division is reported as the café,
     and every café row is a tenant row.  With ``dedupe_lines`` rows equal in
-    every output column collapse, as the source reports do.
+    every output column collapse, as the published reports do.
     """
     tenant_map = (division_rule_matches(products, rules)
                   .select("division", F.col("category").alias("rule_category"),

@@ -24,7 +24,7 @@ DEFAULT_SINCE = dt.date(2024, 8, 1)
 def weekly_revenue(own_daily: DataFrame, tenant_daily: DataFrame) -> DataFrame:
     """Own net revenue plus the venue's cut of tenant takings, on weeks with own revenue.
 
-    A week without tenant rows shows revenue 0, as the source report does.
+    A week without tenant rows shows revenue 0, as the published report does.
     """
     own = (own_daily.groupBy("club_id", week_start("date").alias("week"))
            .agg(F.sum("with_refunds").cast(MONEY).alias("own_net")))
@@ -54,7 +54,7 @@ def weekly_visit_kpis(visits: DataFrame, clients: DataFrame,
                       since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Weekly visits, first visits, client base and growth, and whole hours by type.
 
-    Visits join every client row of their client id, as the source report
+    Visits join every client row of their client id, as the published report
     does.  Both sides are pre-aggregated before the join (visits per client,
     day and type; client rows per first-contact date), so repeated client
     variants multiply counts, not rows, and a hot client is a handful of rows.

@@ -1,4 +1,4 @@
--- agent_line_counts: reference result over the input tables (DuckDB).
+-- agent_line_counts: expected result over the input tables (DuckDB).
 WITH raw_products AS (
   SELECT DISTINCT l.product.product_id AS product_id, l.product.division AS division,
          l.product.agent_name AS agent_name, l.product.agent_inn AS agent_inn

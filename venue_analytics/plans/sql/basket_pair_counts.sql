@@ -1,4 +1,4 @@
--- basket_pair_counts: reference result over the input tables (DuckDB).
+-- basket_pair_counts: expected result over the input tables (DuckDB).
 WITH docs AS (SELECT DISTINCT * EXCLUDE (slice_day) FROM sale_docs),
 baskets AS (
   SELECT row_number() OVER () AS doc, list_distinct(list_filter([x.product.division FOR x IN products], lambda d: d IS NOT NULL)) AS b

@@ -1,4 +1,4 @@
--- bill_line_mismatch: reference result over the input tables (DuckDB).
+-- bill_line_mismatch: expected result over the input tables (DuckDB).
 WITH docs AS (SELECT DISTINCT * EXCLUDE (slice_day) FROM sale_docs)
 SELECT club_id, sale_id, total_amount, lines_total, n_lines FROM (
   SELECT club_id, sale_id, total_amount,

@@ -1,4 +1,4 @@
--- client_history_versions: reference result over the input tables (DuckDB).
+-- client_history_versions: expected result over the input tables (DuckDB).
 WITH rows_ AS (SELECT DISTINCT *, try_strptime(date_of_arrival, '%d.%m.%Y %H:%M:%S') AS arrival FROM raw_visits WHERE try_strptime(date_of_arrival, '%d.%m.%Y %H:%M:%S') IS NOT NULL),
 o AS (SELECT *, lag({'a': surname, 'b': name, 'c': patronymic, 'd': birthday, 'e': email, 'f': sex, 'g': phone})
         OVER (PARTITION BY client_id ORDER BY arrival, visit_id, surname NULLS FIRST, name NULLS FIRST, patronymic NULLS FIRST, birthday NULLS FIRST, email NULLS FIRST, sex NULLS FIRST, phone NULLS FIRST) AS prev

@@ -1,4 +1,4 @@
--- client_lifetime_value: reference result over the input tables (DuckDB).
+-- client_lifetime_value: expected result over the input tables (DuckDB).
 WITH docs AS (SELECT DISTINCT * EXCLUDE (slice_day) FROM sale_docs),
 rdocs AS (SELECT DISTINCT * EXCLUDE (slice_day) FROM refund_docs)
 SELECT b.client_id, b.documents, CAST(b.gross AS DECIMAL(18,2)) AS gross,

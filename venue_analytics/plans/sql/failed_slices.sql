@@ -1,4 +1,4 @@
--- failed_slices: reference result over the input tables (DuckDB).
+-- failed_slices: expected result over the input tables (DuckDB).
 WITH calls AS (SELECT DISTINCT ON (call_id) * FROM api_calls)
 SELECT call_id, club_id, feed, day, status, 'status' AS reason FROM calls WHERE status IS NULL OR status <> 200
 UNION ALL

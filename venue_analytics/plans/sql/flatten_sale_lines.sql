@@ -1,4 +1,4 @@
--- flatten_sale_lines: reference result over the input tables (DuckDB).
+-- flatten_sale_lines: expected result over the input tables (DuckDB).
 WITH lines AS (
   SELECT sale_id, try_cast(regexp_replace(datetime, '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) AS dt, club_id, l.product.product_id AS product_id,
          l.count AS cnt, l.discount AS discount, l.price AS price, l.total AS total_piece

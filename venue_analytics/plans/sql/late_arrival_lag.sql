@@ -1,4 +1,4 @@
--- late_arrival_lag: reference result over the input tables (DuckDB).
+-- late_arrival_lag: expected result over the input tables (DuckDB).
 WITH ev AS (
   SELECT club_id, 'visits' AS feed, slice_day, CAST(try_strptime(date_of_arrival, '%d.%m.%Y %H:%M:%S') AS DATE) AS d FROM raw_visits
   UNION ALL SELECT club_id, 'sales', slice_day, CAST(try_cast(regexp_replace(datetime, '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP) AS DATE) FROM sale_docs

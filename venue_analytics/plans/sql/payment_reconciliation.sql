@@ -1,4 +1,4 @@
--- payment_reconciliation: reference result over the input tables (DuckDB).
+-- payment_reconciliation: expected result over the input tables (DuckDB).
 WITH docs AS (SELECT DISTINCT * EXCLUDE (slice_day) FROM sale_docs)
 SELECT club_id, sale_id, total_amount, paid, CAST(paid - total_amount AS DECIMAL(18,2)) AS difference, n_payments FROM (
   SELECT club_id, sale_id, total_amount,

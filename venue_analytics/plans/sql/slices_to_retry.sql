@@ -1,4 +1,4 @@
--- slices_to_retry: reference result over the input tables (DuckDB).
+-- slices_to_retry: expected result over the input tables (DuckDB).
 WITH exp AS (
   SELECT c.club_id, f.feed, CAST(d AS DATE) AS day
   FROM clubs c, (VALUES ('visits'), ('sales'), ('refunds')) f(feed),

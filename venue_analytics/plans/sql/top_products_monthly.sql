@@ -1,4 +1,4 @@
--- top_products_monthly: reference result over the input tables (DuckDB).
+-- top_products_monthly: expected result over the input tables (DuckDB).
 WITH docs AS (SELECT DISTINCT * EXCLUDE (slice_day) FROM sale_docs),
 rev AS (
   SELECT club_id, date_trunc('month', try_cast(regexp_replace(datetime, '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP))::DATE AS month, l.product.product_id AS product_id,

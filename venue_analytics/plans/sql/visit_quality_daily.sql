@@ -1,4 +1,4 @@
--- visit_quality_daily: reference result over the input tables (DuckDB).
+-- visit_quality_daily: expected result over the input tables (DuckDB).
 SELECT club_id, slice_day, COUNT(*) AS n_rows, COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM raw_visits x WHERE x.club_id = r.club_id AND x.slice_day = r.slice_day)) AS exact_copies,
        COUNT(*) FILTER (WHERE duration_min <= 0 OR duration_min > 1000) AS bad_duration,
        COUNT(*) FILTER (WHERE duration_min IS NULL) AS null_duration,
