@@ -214,6 +214,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every near-duplicate component: the one with the smallest doc_id.
+
+    A repeated doc_id stays once.  Documents without shingles or without
+    doc_id have no duplicates and all stay.
+    """
+    found = near_duplicates(docs, words, percent)
+    ids = found.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"))
+    kept = docs.join(ids, "doc_id").select(*docs.columns, "_rows")
+    return (kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["doc_id"])).drop("_rows")
+            .unionByName(docs.where("doc_id is null")))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document, on distinct two-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=2)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from venue_analytics.operators.ranking import numbered_within
-from venue_analytics.session import staged
 
 #: Fraction bits of expected copies; whole-number sums make reruns agree exactly.
 BITS = 24
@@ -56,11 +55,10 @@ def mix_sources(docs: DataFrame, size: Column, max_repeats: int = 3, seed: int =
     input and seed give equal copies; ties in size are ordered by the whole
     row's hash.
     """
-    sized = staged(docs.select(F.struct("*").alias("doc"), F.col("source"), size.alias("size"),
-                               F.xxhash64(*docs.columns).alias("tie")), "sized")
-    # the targets are one row per source: join them after the documents are numbered
+    sized = docs.select(F.struct("*").alias("doc"), F.col("source"), size.alias("size"),
+                        F.xxhash64(*docs.columns).alias("tie"))
     numbered = numbered_within(sized, [F.col("source")], [F.col("size"), F.col("tie")], "at")
-    targets = source_targets(sized, max_repeats).select(
+    targets = source_targets(numbered, max_repeats).select(
         F.col("source").alias("of"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * 2**BITS)).otherwise(0)
         .cast("long").alias("rate"),
@@ -70,6 +68,12 @@ def mix_sources(docs: DataFrame, size: Column, max_repeats: int = 3, seed: int =
             .select("doc", "size", "source_size", "target", (crossed(F.col("at") + 1) - crossed(F.col("at"))).alias("copies")))
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The mixed documents themselves: each row as often as it is taken."""
+    mixed = mix_sources(docs, word_count(F.col("text"))).where("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes, with its source's size and target."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -219,6 +219,12 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "label")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below the threshold; null and empty texts are judged as texts without words."""
+    scored = score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), fit_toxicity(labelled_documents(docs, labels)))
+    return scored.where(F.col("score") < THRESHOLD).select("doc.*")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out quarter."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
