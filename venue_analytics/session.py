@@ -8,6 +8,7 @@ UTC session makes that round trip exact.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts of the jobs live below
-    it.  The setting is read from the session; the jobs never invent a
-    machine-local folder.
+    it.  The setting is read from the session; only a local session, which
+    has no other machines to share with, gets a folder of its own when unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.conf.get("spark.master", "").split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="venue-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
