@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,8 +113,8 @@ def _telling(counts: DataFrame, n_toxic: int, n_clean: int, most: int, least: in
     return np.sort(np.array([r[0] for r in best], dtype=np.int64).view(np.uint64))
 
 
-def _sparse(sample: DataFrame, wanted: np.ndarray) -> list:
-    """Per labelled document: its label, its wanted features, and those after swapping identity terms."""
+def _sparse(sample: DataFrame, wanted: np.ndarray) -> pa.Table:
+    """Per labelled document: its label, its wanted features, and those after swapping identity terms (null if it names none)."""
     terms, others = _identity_swaps()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,28 +127,31 @@ def _sparse(sample: DataFrame, wanted: np.ndarray) -> list:
                 at = np.minimum(np.searchsorted(terms[0], features[0]), terms.shape[1] - 1)
                 named = terms[0][at] == features[0]
                 swapped[:, named] = others[:, at[named]]
-                n, out = part.num_rows, {"label": part["label"]}
-                for name, f in (("held", features), ("swapped", swapped)):
+                n, naming = part.num_rows, np.zeros(part.num_rows, dtype=bool)
+                naming[of[named]] = True
+                out = {"label": part["label"]}
+                for name, f, kept in (("held", features, np.ones(n, dtype=bool)), ("swapped", swapped, naming)):
                     r, k = _present(f, of, wanted)
-                    out[name] = pa.ListArray.from_arrays(
-                        pa.array(np.searchsorted(r, np.arange(n + 1)), pa.int32()), pa.array(k, pa.int32()))
+                    r, k = r[kept[r]], k[kept[r]]
+                    out[name] = pa.ListArray.from_arrays(pa.array(np.searchsorted(r, np.arange(n + 1)), pa.int32()),
+                                                         pa.array(k, pa.int32()), mask=pa.array(~kept))
                 yield pa.record_batch(out)
 
-    return sample.mapInArrow(rows, "label int, held array<int>, swapped array<int>").collect()
+    return sample.mapInArrow(rows, "label int, held array<int>, swapped array<int>").toArrow().combine_chunks()
 
 
-def _fit(label: np.ndarray, held: list, swapped: list, n: int, penalty: float, ridge: float = 1e-4,
-         steps: int = 400) -> tuple[np.ndarray, float]:
+def _fit(rows: pa.Table, n: int, penalty: float, ridge: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and bias with the least log loss + penalty * squared change of score under swaps."""
-    flat = lambda lists: (np.repeat(np.arange(len(lists)), [len(x) for x in lists]),
-                          np.concatenate([np.asarray(x, np.int64) for x in lists] or [np.zeros(0, np.int64)]))
-    (r, k), (rs, ks) = flat(held), flat(swapped)
+    label = rows["label"].to_numpy().astype(float)
+    flat = lambda name: (pc.list_parent_indices(rows[name]).to_numpy(), pc.list_flatten(rows[name]).to_numpy())
+    (r, k), (rs, ks) = flat("held"), flat("swapped")
+    naming = pc.is_valid(rows["swapped"]).to_numpy()
     m, w, b = len(label), np.zeros(n), float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
     first, second = np.zeros(n + 1), np.zeros(n + 1)
     logistic = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
         p = logistic(np.bincount(r, w[k], m) + b)
-        q = logistic(np.bincount(rs, w[ks], m) + b)
+        q = np.where(naming, logistic(np.bincount(rs, w[ks], m) + b), p)
         change = 2 * penalty * (p - q)
         up, down = (p - label + change * p * (1 - p)) / m, -change * q * (1 - q) / m
         slope = np.append(np.bincount(k, up[r], n) + np.bincount(ks, down[rs], n) + ridge * w, (up + down).sum())
@@ -177,9 +181,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_features: int
     wanted = _telling(_feature_counts(known), toxic, clean, max_features, least)
     terms, _ = _identity_swaps()
     wanted = np.union1d(wanted, terms.ravel())
-    rows = _sparse(known, wanted)
-    weights, bias = _fit(np.array([r[0] for r in rows], float), [r[1] for r in rows], [r[2] for r in rows],
-                         len(wanted), penalty)
+    weights, bias = _fit(_sparse(known, wanted), len(wanted), penalty)
     return ToxicityModel(wanted, weights, bias)
 
 
