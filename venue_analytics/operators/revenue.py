@@ -25,9 +25,6 @@ PEPTIDE_DIVISION = "Пептиды"
 # The bar's own sales are reported as the café, which is a tenant category.
 BAR_DIVISION = "Бар"
 CAFE_CATEGORY = "Кафе"
-# Rule tables are configuration; a table above this size is rejected rather
-# than broadcast.
-MAX_RULES = 100_000
 
 MONEY = "decimal(18,2)"
 
@@ -39,15 +36,10 @@ def money_sum(c: Column | str) -> Column:
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:
-    """Check the rule table before it is broadcast.
+    """Reject categories given two different shares.
 
-    Rejects tables too large to broadcast and categories given two different
-    shares (the share is looked up by category, so two shares would duplicate
-    report rows).
+    The share is looked up by category, so two shares would duplicate report rows.
     """
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"tenant rule table has {n} rows; at most {MAX_RULES} are supported")
     conflicts = (rules.groupBy("category")
                  .agg(F.countDistinct("revenue_share").alias("shares"))
                  .where(F.col("shares") > 1)
@@ -79,8 +71,7 @@ def division_rule_matches(products: DataFrame, rules: DataFrame) -> DataFrame:
     """
     divisions = products.select("division").where(F.col("division").isNotNull()).distinct()
     rule_cols = rules.select("rule_order", "pattern", "category", "revenue_share")
-    return divisions.join(F.broadcast(rule_cols),
-                          F.regexp_like(F.col("division"), F.col("pattern")), "inner")
+    return divisions.join(rule_cols, F.regexp_like(F.col("division"), F.col("pattern")), "inner")
 
 
 def classify_sale_lines(lines: DataFrame, products: DataFrame, rules: DataFrame,

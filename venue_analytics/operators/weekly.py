@@ -119,7 +119,7 @@ def weekly_kpi_report(revenue: DataFrame, visit_kpis: DataFrame, mix: DataFrame,
     """The 34-column weekly report per club, on weeks with own revenue.
 
     Growth of the client base is taken on the report's rows, after weeks are
-    aligned.  The average bill is revenue floor-divided by visits.  Expenses,
+    aligned, and is 0 in a week without first visits and in the one after it.  The average bill is revenue floor-divided by visits.  Expenses,
     profit and margin are placeholders (0).  The tenant total is the sum over
     categories.  Nulls become 0 at the end.
     """
@@ -130,7 +130,8 @@ def weekly_kpi_report(revenue: DataFrame, visit_kpis: DataFrame, mix: DataFrame,
     if fill_before_kpis:
         rep = rep.fillna(0, subset=["visits", "client_base"])
     w = Window.partitionBy("club_id").orderBy("week")
-    growth = F.col("client_base") - F.lag("client_base").over(w)
+    before = F.lag("client_base").over(w)  # 0 in a week without first visits
+    growth = F.when((F.col("client_base") > 0) & (before > 0), F.col("client_base") - before).otherwise(0)
     avg_bill = F.floor(F.try_divide(F.col("revenue"), F.col("visits").cast("double")))
     cols = [
         F.col("club_id"), F.col("week"),

@@ -77,6 +77,12 @@ def batch_clients(parsed: DataFrame) -> DataFrame:
     return V.history_clients(parsed).distinct()
 
 
+def days_between(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    """One row (day) per date from ``first`` to ``last``; none when ``last`` is earlier."""
+    days = max(0, (last - first).days + 1)
+    return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+
+
 def write_visit_slices(visits: DataFrame, root: str, slices: DataFrame) -> None:
     """Rewrite the given slices of the stored visit table (whole slices only)."""
     part = visits.join(F.broadcast(slices.select(F.col("day").alias("slice_day"))), "slice_day", "left_semi")
@@ -95,8 +101,7 @@ def load_visits(spark: SparkSession, folder: str, root: str, mark: dt.date = VIS
     t = Tables(spark, folder)
     ledger_path = os.path.join(root, "_ledger")
     done = store.read_ledger(spark, ledger_path).where(F.col("load") == "visits").select("day")
-    first, last = mark + dt.timedelta(days=1), _day(as_of) - dt.timedelta(days=1)
-    wanted = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    wanted = days_between(spark, mark + dt.timedelta(days=1), _day(as_of) - dt.timedelta(days=1))
     todo = wanted.join(done, "day", "left_anti").checkpoint()
     if todo.limit(1).count() == 0:
         return todo
@@ -159,9 +164,9 @@ def client_registry_upsert(spark: SparkSession, folder: str, mark: dt.date = VIS
 
 SLICE = ("slice_day",)
 FACT_TABLES = {
-    "bills": lambda docs: flatten.flatten_bills(docs, SLICE),
-    "sales": lambda docs: flatten.flatten_sale_lines(docs, SLICE),
-    "payments": lambda docs: flatten.flatten_payments(docs, SLICE),
+    "bills": flatten.flatten_bills,
+    "sales": flatten.flatten_sale_lines,
+    "payments": flatten.flatten_payments,
 }
 
 
@@ -183,13 +188,15 @@ def _stored(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
 def write_sales_slices(spark: SparkSession, t: Tables, root: str, todo: DataFrame,
                        tables: tuple[str, ...] = ("bills", "sales", "payments", "refunds", "products")) -> None:
     """Rewrite the given slices of the sales tables (whole slices only)."""
-    pick = F.broadcast(todo.select(F.col("day").alias("slice_day")))
-    docs = t.sale_docs.join(pick, "slice_day", "left_semi")
+    pick = todo.select(F.col("day").alias("slice_day"))
+    first, last = todo.agg(F.min("day"), F.max("day")).first()
+    span = F.col("slice_day").between(F.lit(first), F.lit(last))  # reaches the scan, unlike the join
+    docs = t.sale_docs.where(span).join(pick, "slice_day", "left_semi")
     for name, build in FACT_TABLES.items():
         if name in tables:
-            store.overwrite_slices(build(docs), os.path.join(root, name), ["slice_day"])
+            store.overwrite_slices(build(docs, SLICE), os.path.join(root, name), ["slice_day"])
     if "refunds" in tables:
-        refund_docs = t.refund_docs.join(pick, "slice_day", "left_semi")
+        refund_docs = t.refund_docs.where(span).join(pick, "slice_day", "left_semi")
         store.overwrite_slices(flatten.flatten_refunds(refund_docs, SLICE),
                                os.path.join(root, "refunds"), ["slice_day"])
     if "products" in tables:
@@ -200,13 +207,13 @@ def write_sales_slices(spark: SparkSession, t: Tables, root: str, todo: DataFram
         store.commit_table(products, root, "products")
 
 
-def load_sales(spark: SparkSession, folder: str, root: str, start: dt.date | None = None,
+def load_sales(spark: SparkSession, folder: str, root: str, start: dt.date = SALES_DEFAULT_START,
                as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
     """Load sale and refund slices into bills, sales, payments, products and refunds.
 
-    Slices run from ``start`` or the resume day (read from the stored
-    payments; a read error raises rather than starting over) to the day
-    before ``as_of``; slices already in the ledger are skipped.  Fact tables
+    Slices run from ``start`` to the day before ``as_of``; those already in
+    the ledger are skipped, so a rerun adds nothing and a load that stopped
+    anywhere is completed.  Fact tables
     are partitioned by ``slice_day``; products are merged and committed.  The
     ledger is written last.  Returns the bills of the slices written now.
     """
@@ -214,14 +221,7 @@ def load_sales(spark: SparkSession, folder: str, root: str, start: dt.date | Non
     t = Tables(spark, folder)
     ledger_path = os.path.join(root, "_ledger")
     done = store.read_ledger(spark, ledger_path).where(F.col("load") == "sales").select("day")
-    if start is None:
-        pay_schema = schemas.with_slice(schemas.PAYMENTS)
-        if store.table_exists(spark, os.path.join(root, "payments"), pay_schema):
-            start = sales_resume_day(_stored(spark, root, "payments", schemas.PAYMENTS)).first()[0]
-        else:
-            start = SALES_DEFAULT_START
-    last = _day(as_of) - dt.timedelta(days=1)
-    wanted = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day"))
+    wanted = days_between(spark, start, _day(as_of) - dt.timedelta(days=1))
     todo = wanted.join(done, "day", "left_anti").checkpoint()
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], schemas.BILLS)

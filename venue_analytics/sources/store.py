@@ -81,11 +81,10 @@ def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
 def overwrite_slices(df: DataFrame, path: str, slice_cols: list[str]) -> None:
     """Write rows partitioned by their slice, replacing exactly the slices present.
 
-    Rows are range-partitioned on the slice first: each task then writes a
-    few neighbouring slices (not one small file per slice per task), while a
-    heavy slice is still split over several tasks by the sampled bounds.
+    Rows are rebalanced on the slice first: adaptive execution gives a task
+    several small slices and splits a heavy slice over several tasks, by size.
     """
-    (df.repartitionByRange(*slice_cols)
+    (df.hint("rebalance", *slice_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*slice_cols).parquet(path))
 

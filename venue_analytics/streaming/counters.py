@@ -1,119 +1,83 @@
-"""Streaming counters: visits per arrival hour, daily takings, the slice ledger."""
+"""Streaming counters: visits per arrival hour, daily takings, the slice ledger.
+
+Each stream logs the few columns it needs of every arriving row; the counters
+are taken from the log.  No row is too late, and copies are told apart however
+far from each other they arrive.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from venue_analytics import schemas
 from venue_analytics.functions.time import event_ts, parse_local_ts
 from venue_analytics.streaming.common import (
-    append_updates, paths, read_latest, run_to_end, slice_stream)
-
-# Visit records may arrive this long after their arrival hour and still count.
-VISIT_LATENESS = "31 days"
-# A re-delivered document arrives within this many slices of the first copy.
-REDELIVERY_WINDOW = "7 days"
-# Copies of a logged call arrive within this time of each other.
-CALL_COPY_WINDOW = "1 day"
-
-HOURLY = T.StructType([T.StructField("club_id", T.StringType()),
-                       T.StructField("hour", T.TimestampNTZType()),
-                       T.StructField("visits", T.LongType())])
-DAILY = T.StructType([T.StructField("club_id", T.StringType()), T.StructField("date", T.DateType()),
-                      T.StructField("gross", T.DecimalType(18, 2))])
-LEDGER = T.StructType([
-    T.StructField("club_id", T.StringType()), T.StructField("feed", T.StringType()),
-    T.StructField("day", T.DateType()), T.StructField("attempts", T.LongType()),
-    T.StructField("ok", T.BooleanType()), T.StructField("latest_status", T.IntegerType()),
-    T.StructField("last_fetched_at", T.TimestampType())])
-
-
-def start_visits_hourly(spark: SparkSession, source: str, root: str,
-                        max_files_per_trigger: int | None = None, lateness: str = VISIT_LATENESS):
-    """Distinct visits per club and arrival hour from a stream of visit slices.
-
-    Duplicates (second tickets, re-deliveries, copies) are dropped across
-    micro-batches by a stateful dedupe on (club, visit, hour); the watermark
-    on the hour bounds that state while still admitting records ``lateness``
-    late.  Counts are upserted into the sink folder.
-    """
-    sink, checkpoint = paths(root, "visits_hourly")
+    append_updates, paths, read_log, run_to_end, slice_stream)
+
+ARRIVALS = "club_id string, visit_id string, hour timestamp_ntz"
+TAKINGS = "sale_id string, slice_day date, club_id string, date date, amount decimal(18,2)"
+CALLS = "call_id long, club_id string, feed string, day date, status int, fetched_at timestamp"
+
+
+def _start(rows: DataFrame, root: str, name: str):
+    """Append each micro-batch's rows to the job's log; a replayed batch rewrites its own."""
+    sink, checkpoint = paths(root, name)
+    return (rows.writeStream.foreachBatch(append_updates(sink))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def start_visits_hourly(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None):
+    """Log the club, visit and arrival hour of arriving visit records."""
     rows = slice_stream(spark, source, schemas.RAW_VISITS, max_files_per_trigger)
     arrival = parse_local_ts("date_of_arrival")
-    hours = (rows.where(arrival.isNotNull())
-             .select("club_id", "visit_id",
-                     F.date_trunc("hour", arrival).cast("timestamp").alias("event_hour")))
-    distinct = (hours.withWatermark("event_hour", lateness)
-                .dropDuplicates(["club_id", "visit_id", "event_hour"]))
-    counts = (distinct.groupBy("club_id", "event_hour").agg(F.count(F.lit(1)).alias("visits"))
-              .select("club_id", F.col("event_hour").cast("timestamp_ntz").alias("hour"), "visits"))
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(append_updates(sink, ["club_id", "hour"]))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _start(rows.where(arrival.isNotNull()).select(
+        "club_id", "visit_id", F.date_trunc("hour", arrival).cast("timestamp_ntz").alias("hour")), root, "visits_hourly")
 
 
 def visits_hourly(spark: SparkSession, root: str) -> DataFrame:
-    sink, _ = paths(root, "visits_hourly")
-    return read_latest(spark, sink, ["club_id", "hour"], HOURLY)
-
+    """Distinct visits per club and arrival hour, however late or often they were delivered."""
+    return (read_log(spark, paths(root, "visits_hourly")[0], ARRIVALS).distinct()
+            .groupBy("club_id", "hour").agg(F.count(F.lit(1)).alias("visits")))
 
-def start_revenue_running(spark: SparkSession, source: str, root: str,
-                          max_files_per_trigger: int | None = None,
-                          redelivery_window: str = REDELIVERY_WINDOW):
-    """Daily takings per club from a stream of sale slices, each document counted once.
 
-    Slices arrive in order, so the first copy kept by the dedupe is the
-    earliest-delivered one; the watermark on the delivering slice bounds the
-    dedupe state to ``redelivery_window``.
-    """
-    sink, checkpoint = paths(root, "revenue_daily")
+def start_revenue_running(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None):
+    """Log the date and amount of arriving sale documents."""
     docs = slice_stream(spark, source, schemas.SALE_DOCS, max_files_per_trigger)
-    first_copies = (docs.withColumn("slice_ts", F.col("slice_day").cast("timestamp"))
-                    .withWatermark("slice_ts", redelivery_window)
-                    .dropDuplicatesWithinWatermark(["sale_id"]))
-    daily = (first_copies.groupBy("club_id", F.to_date(event_ts("datetime")).alias("date"))
-             .agg(F.sum("total_amount").cast("decimal(18,2)").alias("gross")))
-    return (daily.writeStream.outputMode("update")
-            .foreachBatch(append_updates(sink, ["club_id", "date"]))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _start(docs.select("sale_id", "slice_day", "club_id", F.to_date(event_ts("datetime")).alias("date"),
+                              F.col("total_amount").cast("decimal(18,2)").alias("amount")), root, "revenue_daily")
 
 
 def revenue_running(spark: SparkSession, root: str) -> DataFrame:
-    """Latest daily takings with the running total over each club's dates."""
-    sink, _ = paths(root, "revenue_daily")
-    daily = read_latest(spark, sink, ["club_id", "date"], DAILY).where(F.col("date").isNotNull())
+    """Daily takings with the running total over each club's dates.
+
+    Of a document's copies the one of the smallest slice counts, in whatever
+    order and however late they arrived.
+    """
+    copy = F.struct("slice_day", "club_id", "date", "amount")
+    first = (read_log(spark, paths(root, "revenue_daily")[0], TAKINGS)
+             .groupBy("sale_id").agg(F.min(copy).alias("c")).where("c.date is not null"))
+    daily = (first.groupBy("c.club_id", "c.date").agg(F.sum("c.amount").cast("decimal(18,2)").alias("gross")))
     w = Window.partitionBy("club_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("running_total", F.sum("gross").over(w).cast("decimal(18,2)"))
 
 
-def start_slice_status(spark: SparkSession, source: str, root: str,
-                       max_files_per_trigger: int | None = None):
-    """Maintain the slice ledger from a stream of feed calls (calls logged twice count once)."""
-    sink, checkpoint = paths(root, "slice_ledger")
+def start_slice_status(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None):
+    """Log arriving feed calls."""
     calls = slice_stream(spark, source, schemas.API_CALLS, max_files_per_trigger)
-    unique = (calls.withColumn("fetched_ts", F.col("fetched_at").cast("timestamp"))
-              .withWatermark("fetched_ts", CALL_COPY_WINDOW)
-              .dropDuplicatesWithinWatermark(["call_id"]))
-    ledger = (unique.groupBy("club_id", "feed", "day")
-              .agg(F.count(F.lit(1)).alias("attempts"),
-                   F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("ok"),
-                   F.max(F.struct("fetched_ts", "call_id", "status")).alias("latest"))
-              .select("club_id", "feed", "day", "attempts", "ok",
-                      F.col("latest.status").alias("latest_status"),
-                      F.col("latest.fetched_ts").alias("last_fetched_at")))
-    return (ledger.writeStream.outputMode("update")
-            .foreachBatch(append_updates(sink, ["club_id", "feed", "day"]))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _start(calls.select("call_id", "club_id", "feed", "day", "status",
+                               F.col("fetched_at").cast("timestamp").alias("fetched_at")), root, "slice_ledger")
 
 
 def slice_status(spark: SparkSession, root: str) -> DataFrame:
-    sink, _ = paths(root, "slice_ledger")
-    return read_latest(spark, sink, ["club_id", "feed", "day"], LEDGER)
+    """Latest status, success and attempts per club, feed and day; a call logged twice counts once."""
+    calls = read_log(spark, paths(root, "slice_ledger")[0], CALLS).dropDuplicates(["call_id"])
+    return (calls.groupBy("club_id", "feed", "day")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("ok"),
+                 F.max(F.struct("fetched_at", "call_id", "status")).alias("latest"))
+            .select("club_id", "feed", "day", "attempts", "ok", F.col("latest.status").alias("latest_status"),
+                    F.col("latest.fetched_at").alias("last_fetched_at")))
 
 
 __all__ = ["run_to_end"]

@@ -1,9 +1,8 @@
 """The daily visit and sales loads as streams over arriving slice files.
 
-Each micro-batch lands the slices it brings (one delivery per slice: a slice
-already in the ledger, or a second file of a slice in the same batch, adds
-nothing), rewrites those slice partitions, and only then records them in the
-ledger.  A replayed batch rewrites the same partitions.
+Each micro-batch lands the deliveries it brings, one partition for each file
+and slice, named by a fingerprint of its rows.  A replayed batch, or a file that
+is delivered again, rewrites the same partitions and adds nothing.
 
 The visit load then re-cleans its whole load window from the landed raw
 slices, because purging test accounts and repairing visits look across
@@ -27,22 +26,22 @@ from venue_analytics.plans import loads as L
 from venue_analytics.sources import store
 from venue_analytics.streaming.common import paths, slice_stream
 
-SLICE = ("slice_day",)
+SLICE = ("slice_day", "delivery")
 
 
-def _first_delivery(batch: DataFrame, ledger_path: str, load: str) -> DataFrame:
-    """Rows of one file per slice, for slices not loaded before."""
-    spark = batch.sparkSession
-    picked = batch.groupBy("slice_day").agg(F.min("_file").alias("_file"))
-    done = (store.read_ledger(spark, ledger_path).where(F.col("load") == load)
-            .select(F.col("day").alias("slice_day")))
-    return (batch.join(F.broadcast(picked), ["slice_day", "_file"], "left_semi")
-            .join(done, "slice_day", "left_anti").drop("_file"))
+def _deliveries(batch: DataFrame) -> DataFrame:
+    """The batch's rows with the ``delivery`` they came in: a fingerprint of one file's rows of one slice.
 
-
-def _record(new: DataFrame, ledger_path: str, load: str) -> None:
-    counts = new.groupBy(F.col("slice_day").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    store.append_ledger(counts.withColumn("club_id", F.lit(None).cast("string")), ledger_path, load)
+    A file that is delivered again has the same fingerprint, so it is taken
+    once here and rewrites its own partition later.  Other files of the same
+    slice are other deliveries, and all are kept.
+    """
+    columns = [c for c in batch.columns if c != "_file"]
+    files = (batch.groupBy("slice_day", "_file")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("h"))
+             .select("slice_day", "_file", F.xxhash64("slice_day", "n", "h").alias("delivery")))
+    once = files.groupBy("slice_day", "delivery").agg(F.min("_file").alias("_file"))
+    return batch.join(once, ["slice_day", "_file"]).drop("_file")
 
 
 def start_visit_load(spark: SparkSession, source: str, root: str, clubs: DataFrame,
@@ -50,17 +49,12 @@ def start_visit_load(spark: SparkSession, source: str, root: str, clubs: DataFra
                      as_of: dt.datetime = L.LOAD_AS_OF, max_files_per_trigger: int | None = None):
     """Stream the daily visit load: land slices, append new clients, refresh stored visits."""
     _, checkpoint = paths(root, "visit_load")
-    ledger_path = os.path.join(root, "_ledger")
     landed_path = os.path.join(root, "landed_visits")
     rows = slice_stream(spark, source, schemas.RAW_VISITS, max_files_per_trigger)
     rows = rows.withColumn("_file", F.input_file_name())
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _first_delivery(batch, ledger_path, "visit_stream").checkpoint()
-        if new.limit(1).count() == 0:
-            return
-        store.overwrite_slices(new, landed_path, list(SLICE))
-        _record(new, ledger_path, "visit_stream")
+        store.overwrite_slices(_deliveries(batch), landed_path, list(SLICE))
         landed = spark.read.schema(schemas.RAW_VISITS).parquet(landed_path)
         parsed = L.clean_batch(landed, clubs, mark, as_of).checkpoint()
         known = (store.read_committed(spark, root, "clients", schemas.CLIENTS)
@@ -81,28 +75,19 @@ def stored_visits(spark: SparkSession, root: str) -> DataFrame:
 def start_sales_load(spark: SparkSession, sale_source: str, refund_source: str, root: str,
                      max_files_per_trigger: int | None = None):
     """Stream the sales load: two queries (sales and refunds) writing per-slice tables."""
-    ledger_path = os.path.join(root, "_ledger")
-
     def sales_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _first_delivery(batch, ledger_path, "sales_stream").checkpoint()
-        if new.limit(1).count() == 0:
-            return
+        new = _deliveries(batch).checkpoint()
         for name, build in L.FACT_TABLES.items():
-            store.overwrite_slices(build(new), os.path.join(root, name), list(SLICE))
+            store.overwrite_slices(build(new, SLICE), os.path.join(root, name), list(SLICE))
         products = flatten.extract_products(new)
         if store.latest_version(spark, root, "products") is not None:
             products = (store.read_committed(spark, root, "products", schemas.PRODUCTS)
                         .unionByName(products).distinct())
         store.commit_table(products, root, "products")
-        _record(new, ledger_path, "sales_stream")
 
     def refunds_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _first_delivery(batch, ledger_path, "refunds_stream").checkpoint()
-        if new.limit(1).count() == 0:
-            return
-        store.overwrite_slices(flatten.flatten_refunds(new, SLICE), os.path.join(root, "refunds"),
+        store.overwrite_slices(flatten.flatten_refunds(_deliveries(batch), SLICE), os.path.join(root, "refunds"),
                                list(SLICE))
-        _record(new, ledger_path, "refunds_stream")
 
     started = []
     for name, source, schema, fn in [("sales_load", sale_source, schemas.SALE_DOCS, sales_batch),
