@@ -43,12 +43,18 @@ def attach_club(raw: DataFrame, clubs: DataFrame, how: str = "inner") -> DataFra
     return raw.join(F.broadcast(clubs.select("club_id", *CLUB_ATTRIBUTES)), "club_id", how)
 
 
-def purge_test_accounts(raw: DataFrame, pattern: str = TEST_ACCOUNT_PATTERN) -> DataFrame:
-    """Remove every row of a club sharing a phone with a test account of that club."""
+def purge_test_accounts(raw: DataFrame, pattern: str = TEST_ACCOUNT_PATTERN,
+                        scope: tuple[str, ...] = ("club_id",)) -> DataFrame:
+    """Remove every row of a club sharing a phone with a test account of that club.
+
+    ``scope`` names the columns that tell rows cleaned together from others.
+    """
     flagged = (raw.where(matches("surname", pattern, ignore_case=True))
-               .select(F.col("club_id").alias("f_club"), F.col("phone").alias("f_phone"))
+               .select(*[F.col(c).alias(f"f_{c}") for c in scope], F.col("phone").alias("f_phone"))
                .distinct())
-    cond = (F.col("club_id") == F.col("f_club")) & F.col("phone").eqNullSafe(F.col("f_phone"))
+    cond = F.col("phone").eqNullSafe(F.col("f_phone"))
+    for c in scope:
+        cond = cond & (F.col(c) == F.col(f"f_{c}"))
     return raw.join(flagged, cond, "left_anti")
 
 
@@ -66,7 +72,8 @@ def apply_overrides(raw: DataFrame, overrides: DataFrame) -> DataFrame:
             .drop("override_arrival"))
 
 
-def repair_departures(raw: DataFrame, max_minutes: int = MAX_VISIT_MINUTES) -> DataFrame:
+def repair_departures(raw: DataFrame, max_minutes: int = MAX_VISIT_MINUTES,
+                      scope: tuple[str, ...] = ("club_id",)) -> DataFrame:
     """Close visits with an implausible source duration at the club's closing time.
 
     Needs ``time_close`` (see :func:`attach_club`).  A null duration is
@@ -76,7 +83,7 @@ def repair_departures(raw: DataFrame, max_minutes: int = MAX_VISIT_MINUTES) -> D
     d = F.col("duration_min")
     anomalous = F.coalesce((d > max_minutes) | (d <= 0), F.lit(False))
     repaired = format_local_ts(closing_time(parse_local_ts("date_of_arrival"), F.col("time_close")))
-    visit_w = Window.partitionBy("club_id", "visit_id")
+    visit_w = Window.partitionBy(*scope, "visit_id")
     return (raw.withColumn("_repair", anomalous)
             .withColumn("_visit_repaired", F.max("_repair").over(visit_w))
             .where(F.col("_repair") | ~F.col("_visit_repaired"))
@@ -106,25 +113,27 @@ def rejected_visits(parsed: DataFrame) -> DataFrame:
 
 
 def prepare_visits(raw: DataFrame, clubs: DataFrame, overrides: DataFrame | None = None,
-                   max_minutes: int = MAX_VISIT_MINUTES) -> DataFrame:
+                   max_minutes: int = MAX_VISIT_MINUTES, scope: tuple[str, ...] = ("club_id",)) -> DataFrame:
     """Steps 1-6: purged, corrected, repaired and parsed rows with client details.
 
+    Rows that differ in a ``scope`` column are cleaned apart from each other.
+
     Unreadable rows are still present (see :func:`readable` and
     :func:`rejected_visits`); rows of clubs missing from ``clubs`` are left out.
     """
     rows = attach_club(raw, clubs)
-    rows = drop_missing_names(purge_test_accounts(rows))
+    rows = drop_missing_names(purge_test_accounts(rows, scope=scope))
     if overrides is not None:
         rows = apply_overrides(rows, overrides)
-    rows = repair_departures(rows, max_minutes)
+    rows = repair_departures(rows, max_minutes, scope)
     return parse_visit_times(rows)
 
 
-def to_stored_visits(parsed: DataFrame) -> DataFrame:
-    """Project readable rows onto the stored visit table."""
+def to_stored_visits(parsed: DataFrame, *carry: str) -> DataFrame:
+    """Project readable rows onto the stored visit table, and keep the columns in ``carry``."""
     return readable(parsed).select(
         F.col("club_id").alias("id_club"), F.col("client_id").alias("id_client"),
-        "dt_exit", "dt_entry", "duration", "nomenklature_name", "nomenklature_id")
+        "dt_exit", "dt_entry", "duration", "nomenklature_name", "nomenklature_id", *carry)
 
 
 def cut_backfill(visits: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venue_analytics import schemas
 from venue_analytics.functions.time import parse_visit_date
@@ -136,6 +137,47 @@ def daily_visit_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored_visits(spark, root)
 
 
+CLUB_VISITS = T.StructType(list(schemas.VISITS.fields) + [T.StructField("load_day", T.DateType())])
+
+
+def load_visits_by_club(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load each club's slices on the day their request first succeeded; returns the slices recorded now.
+
+    A failed request is no loaded slice, so a day that is fetched late is
+    loaded then, even if later days are stored.  What a club received on one
+    day is cleaned together.  Load days with a slice that the ledger lacks are
+    written whole, and the ledger, kept per club, feed and day, comes last: a
+    rerun adds nothing, and a stopped run is completed.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, folder)
+    ledger_path = os.path.join(root, "_ledger")
+    done = store.read_ledger(spark, ledger_path).where(F.col("load") == "visits").select("club_id", "day")
+    slices = feeds.first_success(t.api_calls, "visits")
+    todo = slices.join(done, ["club_id", "day"], "left_anti").checkpoint()
+    if todo.isEmpty():
+        return todo
+    rows = t.raw_visits.join(slices.join(todo.select("load_day").distinct(), "load_day", "left_semi")
+                             .withColumnRenamed("day", "slice_day"), ["club_id", "slice_day"])
+    parsed = V.readable(V.prepare_visits(rows, t.clubs, scope=("club_id", "load_day")))
+    start = F.col("load_day").cast("timestamp_ntz")
+    closed = parsed.where((F.col("dt_entry") < start) & (F.col("dt_exit") < start + F.expr("INTERVAL 2 HOURS")))
+    store.overwrite_slices(V.to_stored_visits(closed, "load_day"), os.path.join(root, "visits"), ["load_day"])
+    counts = t.raw_visits.groupBy("club_id", F.col("slice_day").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    store.append_ledger(todo.join(counts, ["club_id", "day"], "left").fillna(0, ["rows"]), ledger_path, "visits")
+    return todo
+
+
+def visit_load_by_club(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load per club into a fresh store and return the stored visits."""
+    root = run_folder(spark, "club-visit-load")
+    load_visits_by_club(spark, folder, root)
+    path = os.path.join(root, "visits")
+    if not store.table_exists(spark, path, CLUB_VISITS):
+        return spark.createDataFrame([], CLUB_VISITS)
+    return spark.read.schema(CLUB_VISITS).parquet(path)
+
+
 def daily_new_clients(spark: SparkSession, folder: str, mark: dt.date = VISIT_MARK,
                       as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
     t = Tables(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics import schemas
-from venue_analytics.operators import activity, occupancy, revenue, sequences
+from venue_analytics.operators import activity, attendance, occupancy, revenue, sequences
 from venue_analytics.operators import visits as V
 from venue_analytics.session import ensure_checkpoint_dir, run_folder
 from venue_analytics.sources import store
@@ -135,3 +135,10 @@ def visit_resume_dates(spark: SparkSession, folder: str,
     return out.where(F.col("resume_day") != F.lit(as_of))
 
 
+def weekly_client_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return attendance.weekly_client_growth(clean_visits(spark, folder))
+
+
+def visit_spend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return attendance.visit_spend(clean(t).visits, t.sale_docs)

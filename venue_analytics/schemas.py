@@ -48,6 +48,9 @@ REFUND_DOCS = _struct(("refund_id", S), ("sale_id", S), ("client_id", S), ("club
                       ("datetime", S), ("total_discount", MONEY), ("total_amount", MONEY),
                       ("products", T.ArrayType(LINE)), ("slice_day", T.DateType()))
 
+FEED_RESPONSES = _struct(("response_id", T.LongType()), ("club_id", S), ("feed", S), ("day", T.DateType()),
+                         ("status", T.IntegerType()), ("body", S))
+
 INPUTS: dict[str, T.StructType] = {
     "clubs": CLUBS,
     "tenant_rules": TENANT_RULES,
@@ -57,6 +60,7 @@ INPUTS: dict[str, T.StructType] = {
     "client_registry": CLIENT_REGISTRY,
     "sale_docs": SALE_DOCS,
     "refund_docs": REFUND_DOCS,
+    "feed_responses": FEED_RESPONSES,
 }
 
 # Stored tables written by the loads.

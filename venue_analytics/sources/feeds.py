@@ -76,6 +76,12 @@ def slice_status(api_calls: DataFrame) -> DataFrame:
                       F.col("latest.fetched_at").cast("timestamp").alias("last_fetched_at"))
 
 
+def first_success(api_calls: DataFrame, feed: str) -> DataFrame:
+    """Slices of a feed that were fetched, with the day on which a request first succeeded."""
+    return (api_calls.where((F.col("feed") == feed) & (F.col("status") == OK)).groupBy("club_id", "day")
+            .agg(F.to_date(F.min("fetched_at")).alias("load_day")))
+
+
 def slices_to_retry(api_calls: DataFrame, clubs: DataFrame, floor: dt.date = dt.date(2024, 1, 1),
                     end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Expected slices never fetched successfully, with their attempts and last status."""

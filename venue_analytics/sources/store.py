@@ -39,9 +39,14 @@ def commit_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(root, name, f"v={version}"))
+    _commit(spark, root, name, version)
+    return version
+
+
+def _commit(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Make a written version the one that readers take."""
     log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(os.path.join(root, name, COMMITS))
-    return version
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
@@ -111,3 +116,56 @@ def append_ledger(slices: DataFrame, path: str, load: str) -> None:
     (slices.select(F.lit(load).alias("load"), "club_id", "day",
                    F.col("rows").cast("long"), F.current_timestamp().alias("loaded_at"))
      .coalesce(1).write.mode("append").parquet(path))
+
+
+# One record per line, so that large files can be split: line breaks and backslashes in text are escaped, and the
+# null mark can't be mistaken for text, whose own backslashes are doubled.  Quotes are doubled.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "emptyValue": "", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd"}
+CSV_ESCAPES = [("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _write_csv(df: DataFrame, path: str, mode: str) -> None:
+    columns = []
+    for field in df.schema:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            for plain, escaped in CSV_ESCAPES:
+                value = F.replace(value, F.lit(plain), F.lit(escaped))
+        columns.append(value.alias(field.name))
+    df.select(*columns).write.mode(mode).options(**CSV_OPTIONS | {"emptyValue": '""'}).csv(path)
+
+
+def commit_csv(df: DataFrame, root: str, name: str) -> str:
+    """Replace a table stored as CSV with a header; returns the committed version."""
+    version = _new_version()
+    _write_csv(df, os.path.join(root, name, f"v={version}"), "error")
+    _commit(df.sparkSession, root, name, version)
+    return version
+
+
+def append_csv(df: DataFrame, root: str, name: str) -> None:
+    """Add rows to the latest version of a CSV table; stored files stay as they are."""
+    version = latest_version(df.sparkSession, root, name)
+    if version is None:
+        commit_csv(df, root, name)
+    else:
+        _write_csv(df, os.path.join(root, name, f"v={version}"), "append")
+
+
+def read_csv(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The latest version of a CSV table, every value as it was written."""
+    version = latest_version(spark, root, name)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(os.path.join(root, name, f"v={version}"))
+    columns = []
+    for field in schema:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            # a doubled backslash is set aside first, so that what follows it isn't taken for an escape
+            parts = F.transform(F.split(value, r"\\\\", -1), lambda part: F.replace(
+                F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+            value = F.array_join(parts, "\\")
+        columns.append(value.alias(field.name))
+    return df.select(*columns)

@@ -62,3 +62,7 @@ class Tables:
     @cached_property
     def refund_docs(self) -> DataFrame:
         return self._read("refund_docs")
+
+    @cached_property
+    def feed_responses(self) -> DataFrame:
+        return self._read("feed_responses")
