@@ -14,6 +14,7 @@ from venue_analytics.operators.clients import client_identity_clusters
 from venue_analytics.operators.ranking import numbered_within
 from venue_analytics.operators.weekly import weekly_kpi_report
 from venue_analytics.plans import loads as L
+from venue_analytics.plans import reports, sales
 from venue_analytics.session import run_folder
 from venue_analytics.sources import store
 from venue_analytics.sources.tables import Tables
@@ -91,3 +92,34 @@ def test_growth_is_zero_around_a_week_without_first_visits(spark):
     assert [r.client_growth for r in report] == [0, 4, 0, 0, 4]
     assert [r.avg_bill for r in report] == [20] * 5
     assert [r.revenue_Spa for r in report] == [50, 0, 0, 0, 0]
+
+
+def test_visit_load_shows_recorded_slices_only_and_resumes(spark, small):
+    whole, stopped = run_folder(spark, "whole"), run_folder(spark, "stopped")
+    L.load_visits(spark, small, whole)
+    expected = sorted(map(str, L.read_stored_visits(spark, whole).collect()))
+    assert expected and L.load_visits(spark, small, whole).count() == 0
+    # a load that stopped after writing November, before recording it
+    t = Tables(spark, small)
+    visits = L.batch_visits(L.clean_batch(t.raw_visits, t.clubs, L.VISIT_MARK, L.LOAD_AS_OF), L.VISIT_MARK, L.LOAD_AS_OF)
+    L.write_visit_slices(visits, stopped, L.days_between(spark, dt.date(2025, 11, 1), dt.date(2025, 11, 30)))
+    assert L.read_stored_visits(spark, stopped).count() == 0
+    L.load_visits(spark, small, stopped)
+    assert sorted(map(str, L.read_stored_visits(spark, stopped).collect())) == expected
+
+
+def test_published_reports_are_replaced(spark, small):
+    root = run_folder(spark, "reports")
+    for name, job in [("own_daily", sales.own_daily_report), ("tenant_daily", sales.tenant_daily_report)]:
+        first, again = job(spark, small, root).collect(), job(spark, small, root)
+        stored = store.read_committed(spark, root, name)
+        assert sorted(map(str, first)) == sorted(map(str, again.collect())) == sorted(map(str, stored.collect()))
+
+
+def test_weekly_report_of_chosen_clubs(spark, small):
+    root = run_folder(spark, "reports")
+    full = reports.weekly_kpi_report(spark, small, root=root).collect()
+    club = min(r.club_id for r in full)
+    chosen = reports.weekly_kpi_report(spark, small, clubs=[club], root=root).collect()
+    assert sorted(map(str, chosen)) == sorted(str(r) for r in full if r.club_id == club)
+    assert store.read_committed(spark, root, "weekly_kpi").count() == len(chosen) < len(full)

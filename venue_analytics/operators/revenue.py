@@ -6,7 +6,7 @@ venue keeps ``revenue_share`` percent of a tenant's net takings.
 
 Rule matching is a theta join, but never against the lines themselves: the
 distinct divisions (bounded by the product catalogue) are matched against the
-broadcast rule table once, and lines then take the result through an equi-join.
+rule table once, and lines then take the result through an equi-join.
 """
 
 from __future__ import annotations
@@ -195,7 +195,7 @@ def tenant_daily_report(lines: DataFrame, refunds_by_day: DataFrame, rules: Data
     month_w = Window.partitionBy("club_id", "category", "month_name")
     daily = _daily_gross(tenant).withColumn("month_gross", F.sum("gross").over(month_w))
     daily = _with_day_refunds(daily, refunds_by_day)
-    daily = daily.join(F.broadcast(category_shares(rules)), "category", "left")
+    daily = daily.join(category_shares(rules), "category", "left")
     share = F.coalesce(F.col("revenue_share"), F.lit(100)).cast("int")
     tpa = F.col("total_payment_amount")
     net = (F.col("gross") - tpa).cast(MONEY)
@@ -239,7 +239,7 @@ def tenant_settlement_monthly(lines: DataFrame, refunds_by_day: DataFrame,
                               rules: DataFrame) -> DataFrame:
     """Monthly settlement per tenant category: net, the venue's cut, the tenant's due."""
     tenant = lines.where(F.col("is_tenant") & F.col("category").isNotNull())
-    out = _monthly(tenant, refunds_by_day).join(F.broadcast(category_shares(rules)), "category", "left")
+    out = _monthly(tenant, refunds_by_day).join(category_shares(rules), "category", "left")
     share = F.coalesce(F.col("revenue_share"), F.lit(100)).cast("int")
     cut = (F.col("net") * share / F.lit(100)).cast("double")
     return out.select(

@@ -40,7 +40,7 @@ CLUB_ATTRIBUTES = ["club_name", "dt_open", "region", "time_open", "time_close"]
 
 def attach_club(raw: DataFrame, clubs: DataFrame, how: str = "inner") -> DataFrame:
     """Add the club's name, region, opening date and hours to each row."""
-    return raw.join(F.broadcast(clubs.select("club_id", *CLUB_ATTRIBUTES)), "club_id", how)
+    return raw.join(clubs.select("club_id", *CLUB_ATTRIBUTES), "club_id", how)
 
 
 def purge_test_accounts(raw: DataFrame, pattern: str = TEST_ACCOUNT_PATTERN,

@@ -21,7 +21,7 @@ from venue_analytics.functions.time import parse_visit_date
 from venue_analytics.operators import clients as C
 from venue_analytics.operators import flatten
 from venue_analytics.operators import visits as V
-from venue_analytics.session import ensure_checkpoint_dir, run_folder
+from venue_analytics.session import ensure_checkpoint_dir, run_folder, staged
 from venue_analytics.sources import feeds, store
 from venue_analytics.sources.tables import Tables
 
@@ -85,7 +85,7 @@ def days_between(spark: SparkSession, first: dt.date, last: dt.date) -> DataFram
 
 
 def write_visit_slices(visits: DataFrame, root: str, slices: DataFrame) -> None:
-    """Rewrite the given slices of the stored visit table (whole slices only)."""
+    """Rewrite the given slices of the stored visit table (whole slices only; one small row per calendar day)."""
     part = visits.join(F.broadcast(slices.select(F.col("day").alias("slice_day"))), "slice_day", "left_semi")
     store.overwrite_slices(part, os.path.join(root, "visits"), ["slice_day"])
 
@@ -95,8 +95,9 @@ def load_visits(spark: SparkSession, folder: str, root: str, mark: dt.date = VIS
     """Daily visit load into ``root``: new clients first, then visits, then the ledger.
 
     The whole batch is cleaned (the purge and repairs look across its slices),
-    but only slices missing from the ledger are written.  Returns the slices
-    written by this run.
+    but only slices missing from the ledger are written, a month at a time:
+    each month is recorded once it is stored, and a restart goes on from there.
+    Returns the slices written by this run.
     """
     ensure_checkpoint_dir(spark)
     t = Tables(spark, folder)
@@ -106,28 +107,35 @@ def load_visits(spark: SparkSession, folder: str, root: str, mark: dt.date = VIS
     todo = wanted.join(done, "day", "left_anti").checkpoint()
     if todo.limit(1).count() == 0:
         return todo
-    parsed = clean_batch(t.raw_visits, t.clubs, mark, as_of).checkpoint()
+    parsed = staged(clean_batch(t.raw_visits, t.clubs, mark, as_of), "visit-batch")
     known = store.read_committed(spark, root, "clients", schemas.CLIENTS)
     if store.latest_version(spark, root, "clients") is None:
         known = t.client_registry
     fresh = C.new_clients(batch_clients(parsed), known)
     store.commit_table(known.unionByName(fresh), root, "clients")
     visits = batch_visits(parsed, mark, as_of)
-    write_visit_slices(visits, root, todo)
     counts = visits.groupBy(F.col("slice_day").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     written = (todo.join(counts, "day", "left")
                .select(F.lit(None).cast("string").alias("club_id"), "day",
-                       F.coalesce("rows", F.lit(0)).alias("rows")))
-    store.append_ledger(written, ledger_path, "visits")
+                       F.coalesce("rows", F.lit(0)).alias("rows"))).checkpoint()
+    month = F.trunc("day", "month")
+    for row in written.select(month.alias("month")).distinct().orderBy("month").collect():
+        part = written.where(month == F.lit(row["month"]))
+        in_month = F.trunc("slice_day", "month") == F.lit(row["month"])
+        write_visit_slices(visits.where(in_month), root, part)
+        store.append_ledger(part, ledger_path, "visits")
     return written
 
 
 def read_stored_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The stored visits of recorded slices; a slice that a stopped load left unrecorded stays hidden."""
     path = os.path.join(root, "visits")
     schema = schemas.with_slice(schemas.VISITS)
     if not store.table_exists(spark, path, schema):
         return spark.createDataFrame([], schemas.VISITS)
-    return spark.read.schema(schema).parquet(path).select(*VISIT_COLUMNS)
+    recorded = (store.read_ledger(spark, os.path.join(root, "_ledger")).where(F.col("load") == "visits")
+                .select(F.col("day").alias("slice_day")).distinct())
+    return spark.read.schema(schema).parquet(path).join(recorded, "slice_day", "left_semi").select(*VISIT_COLUMNS)
 
 
 def daily_visit_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +327,7 @@ def backfill_raw_visits(spark: SparkSession, folder: str, as_of: dt.datetime = L
     t = Tables(spark, folder)
     slices = feeds.day_slices(t.clubs, FEED_FLOOR, _day(as_of) - dt.timedelta(days=1))
     picked = t.raw_visits.join(
-        F.broadcast(slices.select("club_id", F.col("day").alias("slice_day"))),
+        slices.select("club_id", F.col("day").alias("slice_day")),
         ["club_id", "slice_day"], "left_semi")
     raw = V.attach_club(picked, t.clubs).select(*[f.name for f in schemas.RAW_VISITS], *V.CLUB_ATTRIBUTES)
     root = run_folder(spark, "backfill")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from venue_analytics.operators import revenue, weekly
 from venue_analytics.operators import visits as V
 from venue_analytics.plans.visits import HISTORY_AS_OF
+from venue_analytics.session import run_folder
+from venue_analytics.sources import store
 from venue_analytics.sources.tables import Tables
 
 
@@ -43,21 +45,29 @@ def tenant_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.tenant_matrix(weekly.weekly_tenant_mix(tenant), weekly.report_categories(t.tenant_rules))
 
 
-def weekly_kpi_report(spark: SparkSession, folder: str,
-                      since: dt.date = weekly.DEFAULT_SINCE) -> DataFrame:
+def weekly_kpi_report(spark: SparkSession, folder: str, since: dt.date = weekly.DEFAULT_SINCE,
+                      clubs: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """Replace the weekly report stored in ``root`` (a new folder by default) and return it.
+
+    ``clubs`` limits the report to these club ids; their rows are those of the full report.
+    """
     t = Tables(spark, folder)
     own, tenant = _daily(t)
     ch = V.clean_history(t.raw_visits, t.clubs, t.visit_overrides, HISTORY_AS_OF)
-    return weekly.weekly_kpi_report(
-        weekly.weekly_revenue(own, tenant), weekly.weekly_visit_kpis(ch.visits, ch.clients, since),
+    visits = ch.visits
+    if clubs is not None:
+        own, tenant = (d.where(F.col("club_id").isin(clubs)) for d in (own, tenant))
+        visits = visits.where(F.col("id_club").isin(clubs))
+    report = weekly.weekly_kpi_report(
+        weekly.weekly_revenue(own, tenant), weekly.weekly_visit_kpis(visits, ch.clients, since),
         weekly.weekly_tenant_mix(tenant), weekly.report_categories(t.tenant_rules))
+    return store.published(report, root or run_folder(spark, "reports"), "weekly_kpi")
 
 
 def weekly_kpi_transposed(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly report with one row per club and metric and one column per week.
 
-    The week columns are the report's weeks (bounded by the calendar), read
-    with one small aggregate so the pivot needs no extra pass.
+    The week columns are the weeks of the stored report, so it is computed once.
     """
     report = weekly_kpi_report(spark, folder)
     weeks = [r["week"] for r in report.select("week").distinct().orderBy("week").collect()]

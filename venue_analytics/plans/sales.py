@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venue_analytics.operators import flatten, receipts, revenue
+from venue_analytics.session import run_folder
+from venue_analytics.sources import store
 from venue_analytics.sources.tables import Tables
 
 
@@ -48,15 +50,19 @@ def daily_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return _daily_refunds(Tables(spark, folder))
 
 
-def own_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def own_daily_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the own daily report stored in ``root`` (a new folder by default) and return it."""
     t = Tables(spark, folder)
-    return revenue.own_daily_report(_lines(t), _daily_refunds(t))
+    report = revenue.own_daily_report(_lines(t), _daily_refunds(t))
+    return store.published(report, root or run_folder(spark, "reports"), "own_daily")
 
 
-def tenant_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def tenant_daily_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the tenant daily report stored in ``root`` (a new folder by default) and return it."""
     t = Tables(spark, folder)
     rules = revenue.validate_rules(t.tenant_rules)
-    return revenue.tenant_daily_report(_lines(t), _daily_refunds(t), rules)
+    report = revenue.tenant_daily_report(_lines(t), _daily_refunds(t), rules)
+    return store.published(report, root or run_folder(spark, "reports"), "tenant_daily")
 
 
 def own_monthly_report(spark: SparkSession, folder: str) -> DataFrame:

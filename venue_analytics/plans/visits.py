@@ -130,7 +130,7 @@ def visit_resume_dates(spark: SparkSession, folder: str,
     t = Tables(spark, folder)
     last = (clean(t).visits.groupBy(F.col("id_club").alias("club_id"))
             .agg(F.max(F.to_date("dt_entry")).alias("last_day")))
-    out = t.clubs.join(F.broadcast(last), "club_id", "left").select(
+    out = t.clubs.join(last, "club_id", "left").select(
         "club_id", F.coalesce(F.date_add("last_day", 1), F.col("dt_open")).alias("resume_day"))
     return out.where(F.col("resume_day") != F.lit(as_of))
 

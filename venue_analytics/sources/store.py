@@ -68,6 +68,12 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructTy
     return reader.parquet(os.path.join(root, name, f"v={version}"))
 
 
+def published(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the stored table with ``df`` and return what was stored."""
+    commit_table(df, root, name)
+    return read_committed(df.sparkSession, root, name, df.schema)
+
+
 def _exists(spark: SparkSession, path: str, schema: T.StructType = COMMIT_SCHEMA) -> bool:
     """Whether a parquet folder exists (read with a known schema, no inference)."""
     try:
