@@ -118,6 +118,20 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd):
     assert decontamination.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
 
 
+def test_leaks_are_found_however_many_documents_hold_them(spark):
+    items = [_words(100 + i, 24) for i in range(30)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    fill = lambda k: _words(500 + k, 150, 40_000)
+    half = [w for i, w in enumerate(items[7]) if i % 3]
+    leak = {0: items[3], 1: half}
+    found = lambda texts, items: {r.doc_id: [(x.item_id, x.kind) for x in r.leaks] for r in decontamination.with_leaks(_docs(spark, texts), items).collect()}
+    texts = [" ".join(fill(2 * k) + leak.get(k % 3, []) + fill(2 * k + 1)) for k in range(90)]
+    expected = {k: [[(3, "verbatim")], [(7, "paraphrase")], []][k % 3] for k in range(90)}
+    assert found(texts, benchmark) == expected
+    assert found(texts[:3], benchmark) == {k: expected[k] for k in range(3)}
+    assert found(texts[:3], benchmark.where("item_id = 3")) == {0: [(3, "verbatim")], 1: [], 2: []}
+
+
 def test_page_text_leaves_out_everything_else():
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href=x>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies.</div><div class=post><h1>Head &amp; line</h1><p>First <b>par</b>agraph, with text.<p>Second&nbsp;one,\n long enough to count."

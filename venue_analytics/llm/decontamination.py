@@ -1,15 +1,17 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-1. Inverse document frequencies are counted over all documents, in a fixed
-   number of hashed term bins.
+1. Terms are counted over all documents and all benchmark items, in a fixed
+   number of hashed bins.  A term weighs little if it is common in both: words
+   of an item that leaked into many documents are still rare among the items.
 2. The benchmark's passages, weighted by them, are decomposed by a distributed
    randomised singular value decomposition: a random projection finds the
    range, a second pass the terms' loadings.
 3. Every window of every document is placed in that latent space and compared
    with all benchmark passages by cosine.
 4. Where they are close, the longest common subsequence of telling words
-   decides.  A verbatim leak shares most of the item in order; a paraphrase
-   shares half of it and must also hold the item's answer.
+   decides.  A verbatim leak shares most of the item in order, by its telling
+   words or by all of them; a paraphrase shares half of it and must also hold
+   the item's answer.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from venue_analytics.llm.words import hashed_words, slices
 BINS = 1 << 16
 RANK, OVERSAMPLE = 128, 16
 HALF = 16  # words; a window is two neighbouring halves
-#: Terms in more than this share of documents tell nothing about a passage.
+#: Terms in more than this share of documents and of benchmark items tell little about a passage.
 COMMON = 0.08
 CLOSE, VERBATIM, PARAPHRASE = 0.4, 0.8, 0.5
 #: Benchmark items handled in one pass over the documents; this bounds what tasks hold.
@@ -39,15 +41,15 @@ LEAK = "array<struct<item_id: long, shared: double, kind: string>>"
 @dataclass(frozen=True)
 class LatentIndex:
     """Term loadings (one row per bin seen in the benchmark) and the benchmark items in latent space."""
-    telling: np.ndarray  # per bin: not a common term
-    squares: np.ndarray  # per bin: squared weight, 0 for common terms
+    squares: np.ndarray  # per bin: squared weight
     row: np.ndarray  # per bin: its row in loadings, or -1
-    loadings: np.ndarray
+    loadings: np.ndarray  # the last row is zero, for terms without one
     passages: np.ndarray  # scaled so that a copy of the passage scores 1, however well the space holds it
     item: np.ndarray  # per passage: item index
     start: np.ndarray  # per passage: its first word in the item
     item_ids: list
     words: list  # per item: word hashes
+    told: list  # per item: hashes of its telling words, or of all if those are too few
     answers: list  # per item: set of word hashes
 
 
@@ -55,8 +57,8 @@ def _bins(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(BINS - 1)).astype(np.int64)
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """log(documents / documents with a term) for every term bin, over all texts."""
+def term_counts(texts: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of texts, and of texts that hold a term of each bin."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(BINS + 1, np.int64), 0
         for batch in batches:
@@ -75,11 +77,25 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         held = np.flatnonzero(seen)
         yield pa.record_batch({"bin": pa.array(held, pa.int32()), "n": seen[held]})
 
-    rows = (docs.select("text").mapInArrow(count, "bin int, n long")
+    rows = (texts.select("text").mapInArrow(count, "bin int, n long")
             .groupBy("bin").agg(F.sum("n").alias("n")).toArrow())  # one row per bin at most
-    counts = np.zeros(BINS + 1)
+    counts = np.zeros(BINS + 1, np.int64)
     counts[rows["bin"].to_numpy()] = rows["n"].to_numpy()
-    return np.log((counts[BINS] + 1) / np.maximum(counts[:BINS], 1))
+    return int(counts[BINS]), counts[:BINS]
+
+
+def term_weights(docs: DataFrame, items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of every term bin, and whether it is telling.
+
+    A benchmark term has the larger of its inverse frequencies among documents
+    and among items, so neither wide leaks nor a small table make it worthless.
+    No term weighs more than one of a single item, or the words around a widely
+    leaked item would outweigh it.
+    """
+    (n, held), (m, own) = term_counts(docs), term_counts(items)
+    weight = np.minimum(np.log((n + 1) / np.maximum(held, 1)), np.log(m + 1))
+    weight = np.where(own > 0, np.maximum(weight, np.log((m + 1) / np.maximum(own, 1))), weight)
+    return weight, (held <= COMMON * n) | ((own > 0) & (own <= max(1, COMMON * m)))
 
 
 def _passages(hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
@@ -105,10 +121,10 @@ def _summed(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out["key"].to_numpy(), vectors
 
 
-def latent_loadings(texts: DataFrame, idf: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+def latent_loadings(texts: DataFrame, weight: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
     """Bins and their loadings: the leading right singular vectors of the weighted passages of ``texts`` (text)."""
     width = rank + OVERSAMPLE
-    shared = texts.sparkSession.sparkContext.broadcast(idf)
+    shared = texts.sparkSession.sparkContext.broadcast(weight)
     weigh = lambda terms: (lambda t, n: (t, n * shared.value[t]))(*np.unique(terms, return_counts=True))
     listed = lambda x: pa.FixedSizeListArray.from_arrays(np.ascontiguousarray(x, dtype=float).ravel(), width).cast(pa.list_(pa.float64()))
 
@@ -152,26 +168,25 @@ def _answer(text: str) -> str:
     return pieces[-1] if pieces else ""
 
 
-def build_index(items: list, bins: np.ndarray, loadings: np.ndarray, idf: np.ndarray) -> LatentIndex:
+def build_index(items: list, bins: np.ndarray, loadings: np.ndarray, weight: np.ndarray, telling: np.ndarray) -> LatentIndex:
     """Place benchmark items (item_id, text, answer or None) in the latent space."""
-    telling = idf > -np.log(COMMON)
     row = np.full(BINS, -1, np.int32)
     row[bins] = np.arange(len(bins))
-    weighted = (loadings * idf[bins][:, None]).astype(np.float32)
-    row[~telling] = -1
+    weighted = np.append(loadings * weight[bins][:, None], np.zeros((1, loadings.shape[1])), axis=0).astype(np.float32)
     hashes, first = hashed_words(pa.array([r[1] or "" for r in items], pa.string()))
     answers, ends = hashed_words(pa.array([r[2] or _answer(r[1] or "") for r in items], pa.string()))
+    words = [hashes[a:b] for a, b in zip(first, first[1:])]
+    told = [w[telling[_bins(w)]] for w in words]
     passages = _passages(hashes, first)
     placed = np.zeros((len(passages), loadings.shape[1]), np.float32)
     for i, (_, _, terms) in enumerate(passages):
-        known = row[terms]
-        placed[i] = weighted[known[known >= 0]].sum(axis=0)
-    squares = np.where(telling, idf, 0.0) ** 2
+        placed[i] = weighted[row[terms]].sum(axis=0)
+    squares = weight**2
     length, whole = (placed**2).sum(axis=1), np.array([np.sqrt(squares[p[2]].sum()) for p in passages])
     full = length > 1e-9
-    return LatentIndex(telling, squares, row, weighted, placed[full] * (whole[full] / length[full])[:, None].astype(np.float32),
+    return LatentIndex(squares, row, weighted, placed[full] * (whole[full] / length[full])[:, None].astype(np.float32),
                        np.array([p[0] for p in passages], int)[full], np.array([p[1] for p in passages], int)[full],
-                       [r[0] for r in items], [hashes[a:b] for a, b in zip(first, first[1:])],
+                       [r[0] for r in items], [w.tolist() for w in words], [(t if len(t) >= 4 else w).tolist() for t, w in zip(told, words)],
                        [set(answers[a:b].tolist()) for a, b in zip(ends, ends[1:])])
 
 
@@ -190,21 +205,28 @@ def common_subsequence(a: list, b: list) -> int:
 
 def _judge(index: LatentIndex, item: int, region: np.ndarray) -> tuple[float, str | None]:
     """Share of the item found in order in a stretch of words, and the kind of leak it is."""
-    words = index.words[item]
-    told, there = words[index.telling[_bins(words)]], region[index.telling[_bins(region)]]
-    if len(told) < 4:  # too few telling words: every word counts
-        told, there = words, region
-    shared = common_subsequence(told.tolist(), there.tolist()) / len(told)
+    words, told, stretch = index.words[item], index.told[item], region.tolist()
+    held = set(stretch)
+
+    def share(part: list, least: float) -> float:
+        """Share of the words found in order, or 0 if too few of them are there in any order."""
+        enough = sum(map(held.__contains__, part)) >= least * len(part)
+        return common_subsequence(part, stretch) / len(part) if enough else 0.0
+
+    shared = share(told, PARAPHRASE)
+    if shared < VERBATIM and len(told) < len(words):  # copies that all lack the same words leave only those rare
+        whole = share(words, VERBATIM)
+        shared = whole if whole >= VERBATIM else shared
     if shared >= VERBATIM:
         return shared, "verbatim"
     answer = index.answers[item]
-    if shared >= PARAPHRASE and answer and 2 * len(answer & set(region.tolist())) >= len(answer):
+    if shared >= PARAPHRASE and answer and 2 * len(answer & held) >= len(answer):
         return shared, "paraphrase"
     return shared, None
 
 
 def _latent_windows(index: LatentIndex, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Latent vector and first word of every window that holds telling benchmark terms.
+    """Latent vector and first word of every window that holds benchmark terms.
 
     Vectors are divided by the length of the window's whole term vector, words
     unknown to the benchmark included, so a window that shares a single word
@@ -216,12 +238,11 @@ def _latent_windows(index: LatentIndex, hashes: np.ndarray, first: np.ndarray) -
     of = np.repeat(np.arange(len(counts)), counts)
     half = begin[of] + (np.arange(len(hashes)) - first[of]) // HALF
     terms = _bins(hashes)
-    known = index.row[terms]
-    held = np.flatnonzero(known >= 0)
+    known = np.full((HALF, begin[-1] + 1), -1, np.int32)
+    known[(np.arange(len(hashes)) - first[of]) % HALF, half] = index.row[terms]
     total = np.zeros((begin[-1] + 1, index.loadings.shape[1]), np.float32)
-    if len(held):
-        edge = np.flatnonzero(np.diff(half[held], prepend=-1))
-        total[half[held][edge]] = np.add.reduceat(index.loadings[known[held]], edge, axis=0)
+    for rows in known:
+        total += index.loadings[rows]
     weight = np.bincount(half, index.squares[terms], begin[-1] + 1)
     last = np.zeros(begin[-1] + 1, dtype=bool)
     last[begin[1:] - 1] = True
@@ -277,12 +298,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> Da
     passes = -(-items.count() // ITEMS_PER_PASS)
     if not passes:
         return docs.withColumn(name, F.array().cast(LEAK))
-    idf = inverse_frequencies(docs)
-    bins, loadings = latent_loadings(items.select("text"), idf)
+    weight, telling = term_weights(docs, items)
+    bins, loadings = latent_loadings(items.select("text"), weight)
     parts = []
     for i in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        parts.append(_leak_column(docs.sparkSession.sparkContext.broadcast(build_index(some, bins, loadings, idf))))
+        parts.append(_leak_column(docs.sparkSession.sparkContext.broadcast(build_index(some, bins, loadings, weight, telling))))
     return docs.withColumn(name, F.concat(*parts))
 
 
