@@ -132,6 +132,18 @@ def test_leaks_are_found_however_many_documents_hold_them(spark):
     assert found(texts[:3], benchmark.where("item_id = 3")) == {0: [(3, "verbatim")], 1: [], 2: []}
 
 
+def test_parts_of_long_items_are_leaks(spark):
+    items = [_words(200, 500), _words(201, 59), _words(202, 300), _words(203, 59)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    fill = lambda k: _words(700 + k, 150, 40_000)
+    edited = [w if i % 10 else "other" for i, w in enumerate(items[2][100:180])]
+    parts = [items[0][130:330], items[1][:28], edited, items[3][:12], items[3][20:44]]
+    texts = [" ".join(fill(2 * k) + part + fill(2 * k + 1)) for k, part in enumerate(parts)] + [" ".join(fill(k)) for k in range(20, 50)]
+    found = {r.doc_id: {x.item_id: (x.kind, round(x.shared, 1)) for x in r.leaks} for r in decontamination.with_leaks(_docs(spark, texts), benchmark).collect()}
+    assert found == {k: {} for k in range(len(texts))} | {
+        0: {0: ("verbatim", 0.4)}, 1: {1: ("verbatim", 0.5)}, 2: {2: ("verbatim", 0.2)}, 4: {3: ("verbatim", 0.4)}}
+
+
 def test_page_text_leaves_out_everything_else():
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href=x>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies.</div><div class=post><h1>Head &amp; line</h1><p>First <b>par</b>agraph, with text.<p>Second&nbsp;one,\n long enough to count."

@@ -12,6 +12,8 @@
    decides.  A verbatim leak shares most of the item in order, by its telling
    words or by all of them; a paraphrase shares half of it and must also hold
    the item's answer.
+5. Part of a longer item is a verbatim leak too: RUN consecutive words of it,
+   found by their hash, or most of one of its passages in order.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ HALF = 16  # words; a window is two neighbouring halves
 #: Terms in more than this share of documents and of benchmark items tell little about a passage.
 COMMON = 0.08
 CLOSE, VERBATIM, PARAPHRASE = 0.4, 0.8, 0.5
+#: So many consecutive words of an item are a leak, whatever share of it they are.
+RUN = 24
 #: Benchmark items handled in one pass over the documents; this bounds what tasks hold.
 ITEMS_PER_PASS = 10_000
 LEAK = "array<struct<item_id: long, shared: double, kind: string>>"
@@ -51,6 +55,8 @@ class LatentIndex:
     words: list  # per item: word hashes
     told: list  # per item: hashes of its telling words, or of all if those are too few
     answers: list  # per item: set of word hashes
+    runs: np.ndarray  # sorted hashes of all runs of the items
+    run_at: np.ndarray  # per run: its item and first word there
 
 
 def _bins(hashes: np.ndarray) -> np.ndarray:
@@ -98,6 +104,22 @@ def term_weights(docs: DataFrame, items: DataFrame) -> tuple[np.ndarray, np.ndar
     return weight, (held <= COMMON * n) | ((own > 0) & (own <= max(1, COMMON * m)))
 
 
+def _runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every RUN consecutive words of one text."""
+    out, base, size = hashes, 0x9E3779B97F4A7C15, 1
+    for times in (3, 2, 2, 2):  # runs of 3, 6, 12 and 24 words
+        turn, n = np.uint64(pow(base, size, 2**64)), max(0, len(out) - (times - 1) * size)
+        joined = out[:n]
+        for k in range(1, times):
+            joined = joined * turn + out[k * size:k * size + n]
+        out, size = joined, size * times
+    inside = np.ones(len(out), dtype=bool)
+    for end in first[1:-1].tolist():  # runs that reach into the next text
+        inside[max(0, end - RUN + 1):end] = False
+    at = np.flatnonzero(inside)
+    return out[at], at
+
+
 def _passages(hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     """(item, first word, term bins) of each window of each item."""
     out = []
@@ -177,6 +199,9 @@ def build_index(items: list, bins: np.ndarray, loadings: np.ndarray, weight: np.
     answers, ends = hashed_words(pa.array([r[2] or _answer(r[1] or "") for r in items], pa.string()))
     words = [hashes[a:b] for a, b in zip(first, first[1:])]
     told = [w[telling[_bins(w)]] for w in words]
+    runs, run_at = _runs(hashes, first)
+    run_item = np.searchsorted(first, run_at, "right") - 1
+    order = np.argsort(runs, kind="stable")
     passages = _passages(hashes, first)
     placed = np.zeros((len(passages), loadings.shape[1]), np.float32)
     for i, (_, _, terms) in enumerate(passages):
@@ -187,7 +212,8 @@ def build_index(items: list, bins: np.ndarray, loadings: np.ndarray, weight: np.
     return LatentIndex(squares, row, weighted, placed[full] * (whole[full] / length[full])[:, None].astype(np.float32),
                        np.array([p[0] for p in passages], int)[full], np.array([p[1] for p in passages], int)[full],
                        [r[0] for r in items], [w.tolist() for w in words], [(t if len(t) >= 4 else w).tolist() for t, w in zip(told, words)],
-                       [set(answers[a:b].tolist()) for a, b in zip(ends, ends[1:])])
+                       [set(answers[a:b].tolist()) for a, b in zip(ends, ends[1:])],
+                       runs[order], np.stack([run_item, run_at - first[run_item]], axis=1)[order])
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -203,8 +229,11 @@ def common_subsequence(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
-def _judge(index: LatentIndex, item: int, region: np.ndarray) -> tuple[float, str | None]:
-    """Share of the item found in order in a stretch of words, and the kind of leak it is."""
+def _judge(index: LatentIndex, item: int, start: int, region: np.ndarray, near: np.ndarray) -> tuple[float, str | None]:
+    """Share of the item found in order in a stretch of words, and the kind of leak it is.
+
+    ``near`` are the words close to where the item's passage from word ``start`` may be.
+    """
     words, told, stretch = index.words[item], index.told[item], region.tolist()
     held = set(stretch)
 
@@ -219,6 +248,10 @@ def _judge(index: LatentIndex, item: int, region: np.ndarray) -> tuple[float, st
         shared = whole if whole >= VERBATIM else shared
     if shared >= VERBATIM:
         return shared, "verbatim"
+    part = words[start:start + 2 * HALF]
+    if RUN <= len(part) < len(words) and sum(map(held.__contains__, part)) >= VERBATIM * len(part):
+        if common_subsequence(part, near.tolist()) >= VERBATIM * len(part):
+            return common_subsequence(words, stretch) / len(words), "verbatim"
     answer = index.answers[item]
     if shared >= PARAPHRASE and answer and 2 * len(answer & held) >= len(answer):
         return shared, "paraphrase"
@@ -258,19 +291,33 @@ def find_leaks(index: LatentIndex, column: pa.Array) -> list[list[dict]]:
     hashes, first = hashed_words(column)
     windows, at = _latent_windows(index, hashes, first)
     found: list[dict] = [{} for _ in range(len(column))]
+
+    def look(at: int, item: int, start: int, run: bool = False) -> None:
+        """Judge whether the text holds, near word ``at``, what the item has from word ``start``."""
+        doc = int(np.searchsorted(first, at, "right")) - 1
+        best = found[doc].get(item, (0, ""))
+        if best[1] == "verbatim" and (run or best[0] >= VERBATIM):
+            return
+        low, high, size = int(first[doc]), int(first[doc + 1]), len(index.words[item])
+        slack = 2 * HALF + size // 4
+        region = hashes[max(low, at - start - slack):min(high, at - start + size + slack)]
+        shared, kind = _judge(index, item, start, region, hashes[max(low, at - HALF):min(high, at + 3 * HALF)])
+        if run and kind != "verbatim":
+            shared, kind = common_subsequence(index.words[item], region.tolist()) / size, "verbatim"
+        if kind and (kind == "verbatim", shared) > (best[1] == "verbatim", best[0]):
+            found[doc][item] = (shared, kind)
+
+    if len(index.runs):
+        runs, places = _runs(hashes, first)
+        held = np.flatnonzero(index.runs[np.minimum(np.searchsorted(index.runs, runs), len(index.runs) - 1)] == runs)
+        for run, place in zip(runs[held], places[held].tolist()):
+            equal = slice(np.searchsorted(index.runs, run), np.searchsorted(index.runs, run, "right"))
+            for item, start in index.run_at[equal].tolist():
+                look(place, item, start, run=True)
     step = max(1, 4_000_000 // max(1, len(index.passages)))
     for i in range(0, len(windows), step):
         for w, p in np.argwhere(windows[i:i + step] @ index.passages.T >= CLOSE).tolist():
-            start, item = int(at[i + w]), int(index.item[p])
-            doc = int(np.searchsorted(first, start, "right")) - 1
-            if found[doc].get(item, (0, ""))[1] == "verbatim":
-                continue
-            slack = 2 * HALF + len(index.words[item]) // 4
-            begin = start - int(index.start[p])
-            region = hashes[max(int(first[doc]), begin - slack):min(int(first[doc + 1]), begin + len(index.words[item]) + slack)]
-            shared, kind = _judge(index, item, region)
-            if kind and shared > found[doc].get(item, (0, ""))[0]:
-                found[doc][item] = (shared, kind)
+            look(int(at[i + w]), int(index.item[p]), int(index.start[p]))
     return [[{"item_id": index.item_ids[i], "shared": s, "kind": k} for i, (s, k) in sorted(d.items())] for d in found]
 
 
