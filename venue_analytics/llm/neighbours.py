@@ -88,15 +88,18 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, de
     proposed = _distinct(proposed, blank)
     proposed[proposed == nodes[:, None]] = blank
     theirs = points[proposed]
-    gap = lambda a, b: np.maximum(2 * (np.float32(np.dot(points[0], points[0])) - np.matmul(a, b)), 0)
-    own = gap(theirs, points[nodes][:, :, None])[:, :, 0]
+    square = np.float32(np.dot(points[0], points[0]))
+    gap = lambda to: np.maximum(2 * (square - np.matmul(theirs, points[to][:, :, None])[:, :, 0]), 0)
+    own = gap(nodes)
     own[proposed == blank] = np.inf
-    among = gap(theirs, theirs.transpose(0, 2, 1)) * np.float32(relax * relax)
     kept, rows, alive = np.full((len(nodes), degree), blank), np.arange(len(nodes)), own.copy()
     for i in range(degree):
         best = alive.argmin(axis=1)
-        kept[:, i] = np.where(alive[rows, best] < np.inf, proposed[rows, best], blank)
-        alive[among[rows, best] <= own] = np.inf
+        some = alive[rows, best] < np.inf
+        if not some.any():
+            break
+        kept[some, i] = proposed[rows[some], best[some]]
+        alive[gap(kept[:, i]) * np.float32(relax * relax) <= own] = np.inf
         alive[rows, best] = np.inf
     return kept
 
@@ -112,10 +115,10 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, rela
     while at < n:  # batches grow with the graph
         nodes = order[at:at + min(at, 512)]
         at += len(nodes)
-        ids, _, followed = beam_search(points, links, entry, points[nodes], min(beam, n))
+        followed = beam_search(points, links, entry, points[nodes], min(beam, n))[2]
         beside = points[nodes] @ points[nodes].T  # nodes of one batch may be neighbours too
         peers = nodes[np.argpartition(-beside, min(16, len(nodes)) - 1, axis=1)[:, :16]]
-        links[nodes] = robust_prune(points, nodes, np.concatenate([ids, followed, peers], axis=1), degree, relax)
+        links[nodes] = robust_prune(points, nodes, np.concatenate([followed, peers], axis=1), degree, relax)
         # link back; a node with too many links is pruned
         to, by = links[nodes].ravel(), np.repeat(nodes, degree)
         to, by = to[to < n], by[to < n]
@@ -123,8 +126,8 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, rela
         to, by = to[order_by], by[order_by]
         held, first, times = np.unique(to, return_index=True, return_counts=True)
         place = np.arange(len(to)) - np.repeat(first, times)
-        back = np.full((len(held), 2 * degree), n)
-        fits = place < 2 * degree
+        back = np.full((len(held), degree), n)
+        fits = place < degree
         back[np.repeat(np.arange(len(held)), times)[fits], place[fits]] = by[fits]
         both = _distinct(np.concatenate([links[held], back], axis=1), n)
         full = (both < n).sum(axis=1) > degree
