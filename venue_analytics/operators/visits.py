@@ -34,7 +34,6 @@ from venue_analytics.functions.time import (
 # A source duration above this many minutes (or not positive) marks a visit
 # whose departure was never recorded.
 MAX_VISIT_MINUTES = 1000
-CLIENT_DETAILS = ["surname", "name", "patronymic", "birthday", "email", "sex", "phone"]
 CLUB_ATTRIBUTES = ["club_name", "dt_open", "region", "time_open", "time_close"]
 
 
@@ -154,22 +153,29 @@ def cut_open_day(visits: DataFrame, as_of: dt.datetime, mark: dt.date | None = N
     return visits.where(cond)
 
 
-def history_clients(parsed: DataFrame, keep_incomplete_clients: bool = False) -> DataFrame:
-    """One row per club and variant of a client's details, with the first contact.
+def client_variants(parsed: DataFrame, keep_incomplete_clients: bool = False) -> DataFrame:
+    """Club, client details and visit day (``first_contact``) of each readable row.
 
-    Missing email, phone and birthday are stored as ``''``.  Variants with no
-    patronymic or sex are left out unless ``keep_incomplete_clients``.  The
-    club is dropped from the output, so ``client_id`` is not unique.
+    Missing email, phone and birthday are ``''``.  Rows with no patronymic or
+    sex are left out unless ``keep_incomplete_clients``.
     """
     rows = readable(parsed).fillna("", subset=["email", "phone", "birthday"])
     if not keep_incomplete_clients:
         rows = rows.where(F.col("patronymic").isNotNull() & F.col("sex").isNotNull())
-    grouped = (rows.groupBy("club_id", "client_id", *CLIENT_DETAILS)
-               .agg(F.min(parse_visit_date("visit_date")).alias("first_contact")))
-    return grouped.select(
-        "client_id", "surname", "name",
+    return rows.select(
+        "club_id", "client_id", "surname", "name",
         F.col("patronymic").alias("middle_name"), F.col("birthday").alias("dt_birth"),
-        "email", "sex", "phone", "first_contact")
+        "email", "sex", "phone", parse_visit_date("visit_date").alias("first_contact"))
+
+
+def history_clients(parsed: DataFrame, keep_incomplete_clients: bool = False) -> DataFrame:
+    """One row per club and variant of a client's details, with the first contact.
+
+    The club is dropped from the output, so ``client_id`` is not unique.
+    """
+    rows = client_variants(parsed, keep_incomplete_clients)
+    return (rows.groupBy(*[c for c in rows.columns if c != "first_contact"])
+            .agg(F.min("first_contact").alias("first_contact")).drop("club_id"))
 
 
 def history_clubs(visits: DataFrame, clubs: DataFrame) -> DataFrame:

@@ -1,84 +1,31 @@
-"""The daily visit and sales loads as streams over arriving slice files.
+"""The daily sales load as a stream over arriving slice files.
 
-Each micro-batch lands the deliveries it brings, one partition for each file
+Each micro-batch stores the deliveries it brings, one partition for each file
 and slice, named by a fingerprint of its rows.  A replayed batch, or a file that
 is delivered again, rewrites the same partitions and adds nothing.
-
-The visit load then re-cleans its whole load window from the landed raw
-slices, because purging test accounts and repairing visits look across
-slices; the stored visits therefore equal a batch load of the same slices
-whatever the micro-batch boundaries.  Sales tables depend on one slice at a
-time and are written per slice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics import schemas
-from venue_analytics.operators import clients as C
 from venue_analytics.operators import flatten
 from venue_analytics.plans import loads as L
 from venue_analytics.sources import store
-from venue_analytics.streaming.common import paths, slice_stream
-
-SLICE = ("slice_day", "delivery")
-
-
-def _deliveries(batch: DataFrame) -> DataFrame:
-    """The batch's rows with the ``delivery`` they came in: a fingerprint of one file's rows of one slice.
-
-    A file that is delivered again has the same fingerprint, so it is taken
-    once here and rewrites its own partition later.  Other files of the same
-    slice are other deliveries, and all are kept.
-    """
-    columns = [c for c in batch.columns if c != "_file"]
-    files = (batch.groupBy("slice_day", "_file")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("h"))
-             .select("slice_day", "_file", F.xxhash64("slice_day", "n", "h").alias("delivery")))
-    once = files.groupBy("slice_day", "delivery").agg(F.min("_file").alias("_file"))
-    return batch.join(once, ["slice_day", "_file"]).drop("_file")
-
-
-def start_visit_load(spark: SparkSession, source: str, root: str, clubs: DataFrame,
-                     registry: DataFrame, mark: dt.date = L.VISIT_MARK,
-                     as_of: dt.datetime = L.LOAD_AS_OF, max_files_per_trigger: int | None = None):
-    """Stream the daily visit load: land slices, append new clients, refresh stored visits."""
-    _, checkpoint = paths(root, "visit_load")
-    landed_path = os.path.join(root, "landed_visits")
-    rows = slice_stream(spark, source, schemas.RAW_VISITS, max_files_per_trigger)
-    rows = rows.withColumn("_file", F.input_file_name())
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite_slices(_deliveries(batch), landed_path, list(SLICE))
-        landed = spark.read.schema(schemas.RAW_VISITS).parquet(landed_path)
-        parsed = L.clean_batch(landed, clubs, mark, as_of).checkpoint()
-        known = (store.read_committed(spark, root, "clients", schemas.CLIENTS)
-                 if store.latest_version(spark, root, "clients") else registry)
-        fresh = C.new_clients(L.batch_clients(parsed), known)
-        store.commit_table(known.unionByName(fresh), root, "clients")
-        store.commit_table(L.batch_visits(parsed, mark, as_of).select(*L.VISIT_COLUMNS), root, "visits")
-
-    return (rows.writeStream.foreachBatch(load_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def stored_visits(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_committed(spark, root, "visits", schemas.VISITS)
+from venue_analytics.streaming.common import DELIVERY, deliveries, paths, slice_stream
 
 
 def start_sales_load(spark: SparkSession, sale_source: str, refund_source: str, root: str,
                      max_files_per_trigger: int | None = None):
     """Stream the sales load: two queries (sales and refunds) writing per-slice tables."""
     def sales_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _deliveries(batch).checkpoint()
+        new = deliveries(batch).checkpoint()
         for name, build in L.FACT_TABLES.items():
-            store.overwrite_slices(build(new, SLICE), os.path.join(root, name), list(SLICE))
+            store.overwrite_slices(build(new, DELIVERY), os.path.join(root, name), list(DELIVERY))
         products = flatten.extract_products(new)
         if store.latest_version(spark, root, "products") is not None:
             products = (store.read_committed(spark, root, "products", schemas.PRODUCTS)
@@ -86,8 +33,8 @@ def start_sales_load(spark: SparkSession, sale_source: str, refund_source: str,
         store.commit_table(products, root, "products")
 
     def refunds_batch(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite_slices(flatten.flatten_refunds(_deliveries(batch), SLICE), os.path.join(root, "refunds"),
-                               list(SLICE))
+        store.overwrite_slices(flatten.flatten_refunds(deliveries(batch), DELIVERY), os.path.join(root, "refunds"),
+                               list(DELIVERY))
 
     started = []
     for name, source, schema, fn in [("sales_load", sale_source, schemas.SALE_DOCS, sales_batch),
