@@ -22,7 +22,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", ["weekly_client_growth", "visit_spend"])
+@pytest.mark.parametrize("name", ["weekly_client_growth", "visit_spend", "club_group_weekly"])
 def test_reports_over_cleaned_visits(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     query = (SQL_DIR / "cleaned" / f"{name}.sql").read_text()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venue_analytics.operators import clients as C
-from venue_analytics.operators import receipts
+from venue_analytics.operators import persons, receipts
 from venue_analytics.plans.visits import clean
-from venue_analytics.session import ensure_checkpoint_dir
+from venue_analytics.session import ensure_checkpoint_dir, staged
 from venue_analytics.sources.tables import Tables
 
 
@@ -26,3 +26,10 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     lifetime = receipts.client_lifetime_value(t.sale_docs, t.refund_docs)
     return C.rfm_scores(clean(t).visits, lifetime)
+
+
+def person_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person or household, with contact details, visits and spend."""
+    t = Tables(spark, folder)
+    clusters = staged(client_identity_clusters(spark, folder), "identity-clusters")
+    return persons.person_master(t.raw_visits, clusters, receipts.client_lifetime_value(t.sale_docs, t.refund_docs))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.operators import flatten, receipts, revenue
+from venue_analytics.operators import flatten, receipts, revenue, settlement
 from venue_analytics.session import run_folder
 from venue_analytics.sources import store
 from venue_analytics.sources.tables import Tables
@@ -76,6 +76,13 @@ def tenant_settlement_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.tenant_settlement_monthly(_lines(t), _daily_refunds(t), rules)
 
 
+def settlement_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What late sales and refunds changed in months already settled with the tenants."""
+    t = Tables(spark, folder)
+    settled = settlement.settled_in_time(t.sale_docs, t.refund_docs, revenue.validate_rules(t.tenant_rules))
+    return settlement.settlement_corrections(settled, tenant_settlement_monthly(spark, folder))
+
+
 def unmatched_refunds(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rules = revenue.validate_rules(t.tenant_rules)

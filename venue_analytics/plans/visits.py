@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics import schemas
-from venue_analytics.operators import activity, attendance, occupancy, revenue, sequences
+from venue_analytics.operators import activity, attendance, club_groups, occupancy, revenue, sequences
 from venue_analytics.operators import visits as V
 from venue_analytics.session import ensure_checkpoint_dir, run_folder
 from venue_analytics.sources import store
 from venue_analytics.sources.tables import Tables
 
+# Kinds of venues, told by a word in their name.
+CLUB_GROUPS = ["аквапарк", "термы", "фитнес", "spa"]
 # The history is cleaned up to this instant (midnight starting the day).
 HISTORY_AS_OF = dt.datetime(2026, 1, 1)
 
@@ -142,3 +144,9 @@ def weekly_client_growth(spark: SparkSession, folder: str) -> DataFrame:
 def visit_spend(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return attendance.visit_spend(clean(t).visits, t.sale_docs)
+
+
+def club_group_weekly(spark: SparkSession, folder: str, words: list[str] = CLUB_GROUPS) -> DataFrame:
+    """Weekly results of the groups of clubs whose names contain the given words."""
+    t = Tables(spark, folder)
+    return club_groups.club_group_weekly(clean(t).visits, t.sale_docs, t.refund_docs, club_groups.clubs_by_name(t.clubs, words))
