@@ -21,7 +21,7 @@ DOCUMENT = T.StructType([T.StructField("refund_id", T.StringType())]
 
 
 def check_responses(responses: DataFrame, list_name: str) -> DataFrame:
-    """Add ``reason``: null for a readable response, else ``status`` or ``unreadable``.
+    """Add ``reason`` (null for a readable response, else ``status`` or ``unreadable``) and the length of its list, ``listed``.
 
     The body is read inside an outer object with a closing field, which is
     lost when the body ends early, late, or is followed by other text.
@@ -32,9 +32,20 @@ def check_responses(responses: DataFrame, list_name: str) -> DataFrame:
     read = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}')), outer,
                        STRICT_JSON | {"columnNameOfCorruptRecord": "broken"})
     whole = read["broken"].isNull() & read["end"].isNotNull() & read["body"][list_name].isNotNull()
-    return responses.withColumn(
-        "reason", F.when(F.coalesce(F.col("status") != OK, F.lit(True)), F.lit("status"))
-        .when(~F.coalesce(whole, F.lit(False)), F.lit("unreadable")))
+    return responses.withColumn("reason", F.when(F.coalesce(F.col("status") != OK, F.lit(True)), F.lit("status"))
+                                .when(~F.coalesce(whole, F.lit(False)), F.lit("unreadable"))).withColumn(
+        "listed", F.when(F.col("reason").isNull(), F.size(read["body"][list_name])).otherwise(0).cast("long"))
+
+
+def slice_accounts(slices: DataFrame, checked: DataFrame) -> DataFrame:
+    """What came of every slice (club_id, feed, day): its requests by outcome, its records, and loaded, empty or failed."""
+    key = ["club_id", "feed", "day"]
+    some = lambda kind: F.count_if(F.col("reason").eqNullSafe(F.lit(kind)))
+    counts = checked.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("requests"), some("status").alias("failed"), some("unreadable").alias("unreadable"),
+        some(None).alias("good"), F.sum("listed").alias("records"))
+    return (slices.select(*key).join(counts, key, "left").fillna(0).withColumn(
+        "outcome", F.when(F.col("records") > 0, F.lit("loaded")).when(F.col("good") > 0, F.lit("empty")).otherwise(F.lit("failed"))))
 
 
 def response_records(checked: DataFrame, list_name: str, record: T.StructType) -> DataFrame:

@@ -61,7 +61,7 @@ def weekly_kpi_report(spark: SparkSession, folder: str, since: dt.date = weekly.
     report = weekly.weekly_kpi_report(
         weekly.weekly_revenue(own, tenant), weekly.weekly_visit_kpis(visits, ch.clients, since),
         weekly.weekly_tenant_mix(tenant), weekly.report_categories(t.tenant_rules))
-    return store.published(report, root or run_folder(spark, "reports"), "weekly_kpi")
+    return store.published(report, root or run_folder(spark, "reports"), "weekly_kpi", ["club_id", "week"])
 
 
 def weekly_kpi_transposed(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def own_daily_report(spark: SparkSession, folder: str, root: str | None = None)
     """Replace the own daily report stored in ``root`` (a new folder by default) and return it."""
     t = Tables(spark, folder)
     report = revenue.own_daily_report(_lines(t), _daily_refunds(t))
-    return store.published(report, root or run_folder(spark, "reports"), "own_daily")
+    return store.published(report, root or run_folder(spark, "reports"), "own_daily", ["club_id", "date", "category"])
 
 
 def tenant_daily_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def tenant_daily_report(spark: SparkSession, folder: str, root: str | None = Non
     t = Tables(spark, folder)
     rules = revenue.validate_rules(t.tenant_rules)
     report = revenue.tenant_daily_report(_lines(t), _daily_refunds(t), rules)
-    return store.published(report, root or run_folder(spark, "reports"), "tenant_daily")
+    return store.published(report, root or run_folder(spark, "reports"), "tenant_daily", ["club_id", "date", "category"])
 
 
 def own_monthly_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,9 +68,13 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructTy
     return reader.parquet(os.path.join(root, name, f"v={version}"))
 
 
-def published(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace the stored table with ``df`` and return what was stored."""
-    commit_table(df, root, name)
+def published(df: DataFrame, root: str, name: str, order: list[str] | None = None) -> DataFrame:
+    """Replace the stored table with ``df`` and return what was stored.
+
+    With ``order`` every file holds a range of these keys, in order: a reader that wants
+    one club or month skips the other files.
+    """
+    commit_table(df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df, root, name)
     return read_committed(df.sparkSession, root, name, df.schema)
 
 

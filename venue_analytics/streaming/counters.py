@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from venue_analytics import schemas
 from venue_analytics.functions.time import event_ts, parse_local_ts
@@ -20,16 +19,12 @@ from venue_analytics.sources.parts import PartTable, values
 from venue_analytics.streaming.common import paths, slice_stream
 
 
-def _fields(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+HOURLY = "club_id string, hour timestamp_ntz, visits long"
+TAKINGS = "club_id string, date date, documents long, gross decimal(28,2)"
+LEDGER = "club_id string, feed string, day date, attempts long, ok boolean, latest struct<fetched_at timestamp, call_id long, status int>"
 
 
-HOURLY = _fields("club_id string, hour timestamp_ntz, visits long")
-TAKINGS = _fields("club_id string, date date, documents long, gross decimal(28,2)")
-LEDGER = _fields("club_id string, feed string, day date, attempts long, ok boolean, latest struct<fetched_at timestamp, call_id long, status int>")
-
-
-def _start(changes: DataFrame, root: str, name: str, schema: T.StructType, part: str,
+def _start(changes: DataFrame, root: str, name: str, schema: str, part: str,
            merge: Callable[[DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows):
     """Merge each micro-batch into the stored table ``name``, in the parts that its rows fall in."""
     def upsert(batch: DataFrame, batch_id: int) -> None:

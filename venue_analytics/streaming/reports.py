@@ -22,10 +22,10 @@ from venue_analytics.streaming.common import DELIVERY, deliveries, paths, slice_
 
 DELIVERED = [T.StructField("slice_day", T.DateType()), T.StructField("delivery", T.LongType())]
 REFUND_LINES = T.StructType(list(schemas.REFUNDS.fields) + DELIVERED)
-DAY_SUMS = T.StructType.fromDDL("club_id string, sale_date date, category string, is_tenant boolean, amount decimal(28,2)")
-DAY_REFUNDS = T.StructType.fromDDL("club_id string, category string, refund_date date, amount decimal(18,2)")
-REPORT = T.StructType.fromDDL("club_id string, date date, category string, is_tenant boolean, gross decimal(18,2), "
-                              "refunds decimal(18,2), net decimal(18,2), month_net decimal(18,2), club_revenue double")
+DAY_SUMS = "club_id string, sale_date date, category string, is_tenant boolean, amount decimal(28,2)"
+DAY_REFUNDS = "club_id string, category string, refund_date date, amount decimal(18,2)"
+REPORT = ("club_id string, date date, category string, is_tenant boolean, gross decimal(18,2), "
+          "refunds decimal(18,2), net decimal(18,2), month_net decimal(18,2), club_revenue double")
 
 
 def both_reports(lines: DataFrame, refunds: DataFrame, rules: DataFrame) -> DataFrame:
