@@ -94,18 +94,21 @@ def test_growth_is_zero_around_a_week_without_first_visits(spark):
     assert [r.revenue_Spa for r in report] == [50, 0, 0, 0, 0]
 
 
-def test_visit_load_shows_recorded_slices_only_and_resumes(spark, small):
+def test_visit_load_resumes_and_keeps_written_slices(spark, small):
     whole, stopped = run_folder(spark, "whole"), run_folder(spark, "stopped")
-    L.load_visits(spark, small, whole)
+    assert len(L.load_visits(spark, small, whole)) == 61
     expected = sorted(map(str, L.read_stored_visits(spark, whole).collect()))
-    assert expected and L.load_visits(spark, small, whole).count() == 0
-    # a load that stopped after writing November, before recording it
+    assert expected and L.load_visits(spark, small, whole) == []
+    # a load that stopped after some slices, and another write that never got recorded
     t = Tables(spark, small)
     visits = L.batch_visits(L.clean_batch(t.raw_visits, t.clubs, L.VISIT_MARK, L.LOAD_AS_OF), L.VISIT_MARK, L.LOAD_AS_OF)
-    L.write_visit_slices(visits, stopped, L.days_between(spark, dt.date(2025, 11, 1), dt.date(2025, 11, 30)))
-    assert L.read_stored_visits(spark, stopped).count() == 0
-    L.load_visits(spark, small, stopped)
+    first = [dt.date(2025, 11, d) for d in (3, 4, 9)]
+    L.write_visit_slices(visits, stopped, first)
+    visits.withColumn("part", F.col("slice_day").cast("string")).write.partitionBy("part").parquet(f"{stopped}/visits/v=1-unrecorded")
+    files = {f: os.path.getmtime(f) for f in glob.glob(f"{stopped.removeprefix('file:')}/visits/v=0-*/*/*.parquet")}
+    assert not set(first) & set(L.load_visits(spark, small, stopped)) and files
     assert sorted(map(str, L.read_stored_visits(spark, stopped).collect())) == expected
+    assert files == {f: os.path.getmtime(f) for f in files} and L.visit_table(spark, stopped).read([str(first[0])]).inputFiles()[0].count("v=0-") == 1
 
 
 def test_published_reports_are_replaced(spark, small):

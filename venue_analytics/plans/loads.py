@@ -23,6 +23,7 @@ from venue_analytics.operators import flatten
 from venue_analytics.operators import visits as V
 from venue_analytics.session import ensure_checkpoint_dir, run_folder, staged
 from venue_analytics.sources import feeds, store
+from venue_analytics.sources.parts import PartTable
 from venue_analytics.sources.tables import Tables
 
 # Last stored day of every club before the daily visit load, and the load's
@@ -84,58 +85,51 @@ def days_between(spark: SparkSession, first: dt.date, last: dt.date) -> DataFram
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
 
 
-def write_visit_slices(visits: DataFrame, root: str, slices: DataFrame) -> None:
-    """Rewrite the given slices of the stored visit table (whole slices only; one small row per calendar day)."""
-    part = visits.join(F.broadcast(slices.select(F.col("day").alias("slice_day"))), "slice_day", "left_semi")
-    store.overwrite_slices(part, os.path.join(root, "visits"), ["slice_day"])
+def visit_table(spark: SparkSession, root: str) -> PartTable:
+    """The stored visits, a part for each delivering slice; its log is the load's slice ledger."""
+    return PartTable(spark, root, "visits", schemas.VISITS)
+
+
+def write_visit_slices(visits: DataFrame, root: str, days: list[dt.date]) -> None:
+    """Store some slices of a batch and record them, in one step."""
+    table = visit_table(visits.sparkSession, root)
+    rows = visits.where(F.col("slice_day").isin(days)).withColumn("part", F.col("slice_day").cast("string"))
+    table.replace(rows, [str(d) for d in days], table.last_batch() + 1)
 
 
 def load_visits(spark: SparkSession, folder: str, root: str, mark: dt.date = VISIT_MARK,
-                as_of: dt.datetime = LOAD_AS_OF) -> DataFrame:
-    """Daily visit load into ``root``: new clients first, then visits, then the ledger.
+                as_of: dt.datetime = LOAD_AS_OF, slices_per_write: int = 16) -> list[dt.date]:
+    """Daily visit load into ``root``: new clients first, then the visits of each slice.
 
     The whole batch is cleaned (the purge and repairs look across its slices),
-    but only slices missing from the ledger are written, a month at a time:
-    each month is recorded once it is stored, and a restart goes on from there.
+    but only slices that aren't stored yet are written, a few at a time.  Each write
+    appears whole, with its record, or not at all, so a restart goes on with the next slice.
     Returns the slices written by this run.
     """
     ensure_checkpoint_dir(spark)
     t = Tables(spark, folder)
-    ledger_path = os.path.join(root, "_ledger")
-    done = store.read_ledger(spark, ledger_path).where(F.col("load") == "visits").select("day")
-    wanted = days_between(spark, mark + dt.timedelta(days=1), _day(as_of) - dt.timedelta(days=1))
-    todo = wanted.join(done, "day", "left_anti").checkpoint()
-    if todo.limit(1).count() == 0:
-        return todo
+    done = visit_table(spark, root).written()
+    wanted = [mark + dt.timedelta(days=i + 1) for i in range((_day(as_of) - mark).days - 1)]
+    todo = [day for day in wanted if str(day) not in done]
+    if not todo:
+        return []
     parsed = staged(clean_batch(t.raw_visits, t.clubs, mark, as_of), "visit-batch")
     known = store.read_committed(spark, root, "clients", schemas.CLIENTS)
     if store.latest_version(spark, root, "clients") is None:
         known = t.client_registry
     fresh = C.new_clients(batch_clients(parsed), known)
     store.commit_table(known.unionByName(fresh), root, "clients")
-    visits = batch_visits(parsed, mark, as_of)
-    counts = visits.groupBy(F.col("slice_day").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    written = (todo.join(counts, "day", "left")
-               .select(F.lit(None).cast("string").alias("club_id"), "day",
-                       F.coalesce("rows", F.lit(0)).alias("rows"))).checkpoint()
-    month = F.trunc("day", "month")
-    for row in written.select(month.alias("month")).distinct().orderBy("month").collect():
-        part = written.where(month == F.lit(row["month"]))
-        in_month = F.trunc("slice_day", "month") == F.lit(row["month"])
-        write_visit_slices(visits.where(in_month), root, part)
-        store.append_ledger(part, ledger_path, "visits")
-    return written
+    batch = run_folder(spark, "visit-slices")  # by slice, so that each write reads its own slices only
+    store.overwrite_slices(batch_visits(parsed, mark, as_of), batch, ["slice_day"])
+    visits = spark.read.schema(schemas.with_slice(schemas.VISITS)).parquet(batch)
+    for at in range(0, len(todo), slices_per_write):
+        write_visit_slices(visits, root, todo[at:at + slices_per_write])
+    return todo
 
 
 def read_stored_visits(spark: SparkSession, root: str) -> DataFrame:
-    """The stored visits of recorded slices; a slice that a stopped load left unrecorded stays hidden."""
-    path = os.path.join(root, "visits")
-    schema = schemas.with_slice(schemas.VISITS)
-    if not store.table_exists(spark, path, schema):
-        return spark.createDataFrame([], schemas.VISITS)
-    recorded = (store.read_ledger(spark, os.path.join(root, "_ledger")).where(F.col("load") == "visits")
-                .select(F.col("day").alias("slice_day")).distinct())
-    return spark.read.schema(schema).parquet(path).join(recorded, "slice_day", "left_semi").select(*VISIT_COLUMNS)
+    """The stored visits."""
+    return visit_table(spark, root).read()
 
 
 def daily_visit_load(spark: SparkSession, folder: str) -> DataFrame:
