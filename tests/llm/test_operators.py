@@ -232,3 +232,25 @@ def test_near_vectors_equal_all_pairs(spark):
         got = {x.vec_id: (x.n_links, x.component_id, x.kept) for x in vectors.near_vectors(frame, shard=shard).collect()}
         assert got == {i: (int(near[i].sum()) - 1, int(label[i]), label[i] == i) for i in range(600)} | {i: (0, i, True) for i in range(600, 606)}
     assert vectors.near_vectors(frame.limit(0)).count() == 0
+
+
+# made up for the test: an article and what surrounds it
+ARTICLE = ["The committee met on Tuesday, and it decided, after a long debate, to repair the old bridge.",
+           "Work begins in May; it should take ten weeks, officials said.", "A short one."]
+
+
+@pytest.mark.parametrize("wrapper", [
+    "<main class='content with-sidebar'>{}</main>", "<div class='elementor-widget-container'>{}</div>",
+    "<div class='article share-enabled'>{}</div>", "<article class='promo'>{}</article>", "<form>{}</form>",
+    "<article>{}<div class='discussion'><p>I disagree, this bridge was fine, as we all know.</p></div></article>",
+    "<article class='promo'>{}<div class='comments'><p>I disagree, this bridge was fine, as we all know.</p></div></article>"])
+def test_names_never_outweigh_an_article(wrapper):
+    body = wrapper.format("".join(f"<p>{p}</p>" for p in ARTICLE))
+    page = f"<html><body><nav><a>Home</a> <a>News</a></nav>{body}<footer>About us. Contact.</footer></body></html>"
+    assert pages.main_text(page) == " ".join(ARTICLE)
+
+
+def test_long_comments_are_not_the_article():
+    comments = "".join(f"<p>{p}</p>" for p in ARTICLE * 3)
+    assert pages.main_text(f"<article><p>Only a short note, nothing more.</p><div class='comments'>{comments}</div></article>") == (
+        "Only a short note, nothing more.")

@@ -5,7 +5,8 @@ For every path the mean text length and punctuation of its nodes are taken,
 smoothed along the page and fused; paths above the page's threshold hold the
 content.  The element around them is the article, and all its blocks are
 kept, short paragraphs and headings too, save those that markup names as
-something else (menus, notices, comments, adverts).
+something else (menus, notices, comments, adverts).  Such a name is only a hint: an
+element that holds most of the page's content is its article, whatever it is called.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 #: Elements that never belong to an article's text.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 #: Words in class, id or role that mark other parts of a page.
-OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussions?|disqus|footer|gdpr|guestbook|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|talkback|toolbar|widget)(?:$|[\s_-])", re.I)
+#: What readers wrote; it counts as the article only where a page has nothing else.
+READERS = re.compile(r"comment|disqus|repl(?:y|ies)|discussion|talkback|guestbook", re.I)
 SECTIONS = frozenset("html body main article section div td".split())
 HEADINGS = frozenset("h1 h2 h3".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
@@ -83,7 +86,7 @@ def _blocks(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
                         break
             up = elements[open_[-1]]
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[2] or ""))
-            other = up.other or tag in ASIDE or (tag == "header" and not up.in_article) or (
+            other = tag in ASIDE or (tag == "header" and not up.in_article) or (
                 tag not in ("html", "body") and bool(OTHER.search(names)))
             elements.append(_Element(tag, f"{up.path}/{tag}" + (f".{names}" if names else ""), open_[-1], other,
                                      up.in_article or tag == "article"))
@@ -105,6 +108,26 @@ def _content(elements: list[_Element], nodes: list[tuple[int, str]]) -> np.ndarr
     return per_path[of] >= smooth.mean() - smooth.std()
 
 
+def _set_aside(elements: list[_Element], nodes: list[tuple[int, str]]) -> None:
+    """Spread the marks of other parts to all that is inside them, save those that hold the page's content."""
+    if any(e.other for e in elements) and nodes:
+        inside, beside = [0] * len(elements), 0
+        within = [False] * len(elements)
+        for i, e in enumerate(elements):  # children follow parents
+            within[i] = e.other or (i > 0 and within[e.parent])
+        for (e, text), content in zip(nodes, _content(elements, nodes)):
+            inside[e] += len(text) * bool(content)
+            beside += len(text) * bool(content and not within[e])
+        for i in range(len(elements) - 1, 0, -1):
+            inside[elements[i].parent] += inside[i]
+        for i, e in enumerate(elements):
+            spare = 0 if READERS.search(e.path.rsplit("/", 1)[-1]) else inside[i] / 5
+            if e.other and 2 * inside[i] > inside[0] and beside <= spare:
+                e.other = False
+    for e in elements[1:]:
+        e.other = e.other or elements[e.parent].other
+
+
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, white space turned into single blanks.
 
@@ -112,6 +135,7 @@ def main_text(page: str | None) -> str:
     truncated markup is read as browsers do.
     """
     elements, pieces = _blocks(page or "")
+    _set_aside(elements, [(e, t) for e, t in pieces if t.strip()])
     nodes = [(e, t) for e, t in pieces if t.strip() and not elements[e].other]
     if not nodes:
         return ""
