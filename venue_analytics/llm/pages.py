@@ -111,18 +111,19 @@ def _content(elements: list[_Element], nodes: list[tuple[int, str]]) -> np.ndarr
 def _set_aside(elements: list[_Element], nodes: list[tuple[int, str]]) -> None:
     """Spread the marks of other parts to all that is inside them, save those that hold the page's content."""
     if any(e.other for e in elements) and nodes:
-        inside, beside = [0] * len(elements), 0
+        inside, beside, plain = [0] * len(elements), 0, False
         within = [False] * len(elements)
         for i, e in enumerate(elements):  # children follow parents
             within[i] = e.other or (i > 0 and within[e.parent])
         for (e, text), content in zip(nodes, _content(elements, nodes)):
+            plain = plain or not within[e]
             inside[e] += len(text) * bool(content)
             beside += len(text) * bool(content and not within[e])
         for i in range(len(elements) - 1, 0, -1):
             inside[elements[i].parent] += inside[i]
         for i, e in enumerate(elements):
-            spare = 0 if READERS.search(e.path.rsplit("/", 1)[-1]) else inside[i] / 5
-            if e.other and 2 * inside[i] > inside[0] and beside <= spare:
+            holds_most = 2 * inside[i] > inside[0] and 5 * beside <= inside[i]
+            if e.other and holds_most and e.tag not in ASIDE - {"form"} and not (plain and READERS.search(e.path.rsplit("/", 1)[-1])):
                 e.other = False
     for e in elements[1:]:
         e.other = e.other or elements[e.parent].other
