@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -254,3 +255,18 @@ def test_long_comments_are_not_the_article():
     comments = "".join(f"<p>{p}</p>" for p in ARTICLE * 3)
     assert pages.main_text(f"<article><p>Only a short note, nothing more.</p><div class='comments'>{comments}</div></article>") == (
         "Only a short note, nothing more.")
+
+
+def test_held_out_labels_are_never_learned_from(spark, sf):
+    """The registered job's columns, and the labels that reach its classifier."""
+    docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
+    out = lambda i: zlib.crc32(str(i).encode()) % 4 == 2
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    known = [(texts[r.doc_id], r.toxic) for r in labels.collect() if r.doc_id in texts and r.toxic is not None and not out(r.doc_id)]
+    key = lambda row: (row[0] or "", row[1])
+    assert sorted(map(tuple, toxicity.labelled_documents(docs, labels).collect()), key=key) == sorted(known, key=key)
+    few = toxicity.labelled_documents(docs, labels, max_rows=40).count()
+    assert 10 < few < 80
+    rows = toxicity.document_toxicity(spark, sf).collect()
+    assert {r.doc_id: r.held_out for r in rows} == {i: out(i) for i in texts} and len(rows) == len(texts)
+    assert all(r.predicted == int(r.score >= 0.3) and 0 <= r.score <= 1 for r in rows)

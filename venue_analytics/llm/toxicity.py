@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.words import hash_spans, mix, slices, text_bytes, word_spans
+from venue_analytics.session import staged
 
 #: Groups of interchangeable identity terms; each term is swapped for the next one of its line.
 IDENTITY_TERMS = (
@@ -32,6 +33,8 @@ IDENTITY_TERMS = (
 #: Bytes of a word's beginning that count as features; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6)
 THRESHOLD = 0.3
+#: Labelled texts that the classifier is fitted to, about.
+MAX_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -161,19 +164,23 @@ def _fit(rows: pa.Table, n: int, penalty: float, ridge: float = 1e-4, steps: int
     return w, b
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 4_096, least: int = 3,
+def _drawn(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows, or about ``most`` of them; a threshold on an even hash of the key keeps the sample distributed."""
+    n = rows.count()
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * most / n)) if n > most else rows
+
+
+def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_ROWS, max_features: int = 4_096, least: int = 3,
                  penalty: float = 5.0) -> ToxicityModel:
     """Fit the classifier to rows (text, label 0/1).
 
-    At most ``max_rows`` rows are used, those with the smallest hash of their
+    About ``max_rows`` rows at most are used, those with the smallest hash of their
     text; rows with a null label are left out.  The model holds at most
     ``max_features`` features, each seen in ``least`` texts or more.  Without
     rows of both labels, every text scores the share of label 1 (0 if none).
     """
     known = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
-    n = known.count()
-    if n > max_rows:  # a threshold on an even hash keeps the sample distributed
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / n))
+    known = _drawn(known, "text", max_rows)
     kinds = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
     toxic, clean = kinds.get(1, 0), kinds.get(0, 0)
     if not toxic or not clean:
@@ -214,11 +221,16 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, label) of the documents with a toxicity label that may be learned from; a repeated id is toxic if any label says so."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """(text, label) of documents with a toxicity label that may be learned from; a repeated id is toxic if any label says so.
+
+    Of more than ``max_rows`` labels about that many are drawn by a hash of the id.  So
+    few that every task can hold them, they pick their texts where the documents are read; the result is stored once.
+    """
     marks = (labels.where("toxic is not null").where(~held_out(F.col("doc_id"), 4, 2))
              .groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "label")
+    marks = staged(_drawn(marks, "doc_id", max_rows), "labels")
+    return staged(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "label"), "labelled")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
