@@ -164,6 +164,7 @@ def build_index(vectors: DataFrame, k: int = 20, shard: int = SHARD) -> DataFram
                    .groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "nodes").withColumn("dim", F.size("v"))
     totals = nodes.groupBy("dim").agg(F.count("*").alias("n"))
     dealt = nodes.join(totals, "dim").withColumn("shard", F.pmod(F.xxhash64("v"), F.ceil(F.col("n") / shard)).cast("int"))
+    tasks = 2 * nodes.count() // shard + 1  # a graph takes long for its size, so shards don't wait for each other in one task
 
     def graph(table: pa.Table) -> pa.Table:
         links, entry = build_graph(on_sphere(_matrix(table["v"])))
@@ -172,7 +173,7 @@ def build_index(vectors: DataFrame, k: int = 20, shard: int = SHARD) -> DataFram
         return table.select(["dim", "shard", "ids", "v"]).append_column("node", pa.array(np.arange(n, dtype=np.int32))).append_column(
             "entry", pa.array(np.full(n, entry, np.int32))).append_column("links", lists)
 
-    return staged(dealt.select("dim", "shard", "ids", "v").groupBy("dim", "shard").applyInArrow(
+    return staged(dealt.select("dim", "shard", "ids", "v").repartition(tasks, "dim", "shard").groupBy("dim", "shard").applyInArrow(
         graph, "dim int, shard int, ids array<long>, v array<double>, node int, entry int, links array<int>"), "graph-index")
 
 
