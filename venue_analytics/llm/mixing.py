@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from venue_analytics.operators.ranking import numbered_within
+from venue_analytics.session import staged
 
 #: Fraction bits of expected copies; whole-number sums make reruns agree exactly.
 BITS = 24
@@ -69,9 +70,21 @@ def mix_sources(docs: DataFrame, size: Column, max_repeats: int = 3, seed: int =
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The mixed documents themselves: each row as often as it is taken."""
-    mixed = mix_sources(docs, word_count(F.col("text"))).where("copies > 0")
-    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+    """The mixed documents themselves: each row as often as it is taken.
+
+    Rows are lined up by their hashes alone and texts are fetched once, for
+    the rows that are taken.  Rows equal in every column are told apart by
+    nothing, so one of them stands for all.  A null text has no words and is
+    taken at its source's rate; an empty table gives an empty mix.
+    """
+    values = [*docs.columns, *[F.col(c).isNull() for c in docs.columns]]
+    keys = [F.xxhash64(*values).alias("key1"), F.xxhash64(F.lit(1), *values).alias("key2")]  # 128 bits tell all rows apart
+    narrow = docs.select("source", word_count(F.col("text")).alias("size"), *keys)
+    taken = (mix_sources(narrow, F.col("size")).groupBy("doc.key1", "doc.key2")
+             .agg(F.sum("copies").cast("int").alias("copies"), F.count("*").alias("equal")).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("doc"), *keys).join(staged(taken, "taken"), ["key1", "key2"])
+    one_each = rows.where("equal = 1").unionByName(rows.where("equal > 1").dropDuplicates(["key1", "key2"]))
+    return one_each.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
