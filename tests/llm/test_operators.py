@@ -84,6 +84,7 @@ def test_mix_meets_targets(spark, odd):
 
 def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 16)  # the group below is cut into blocks
+    monkeypatch.setattr(minhash, "WIDE", 1)
     base, texts = _words(3, 120), []
     for k in range(60):
         changed = list(base)
@@ -106,6 +107,29 @@ def test_near_duplicates_equal_all_pairs(spark, odd, monkeypatch):
     assert minhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_pairs_within_one_template_are_found(spark, monkeypatch):
+    """Pages that share much but are no copies, and a few pairs of copies among them."""
+    monkeypatch.setattr(minhash, "BLOCK", 16)
+    monkeypatch.setattr(minhash, "WIDE", 2)
+    frame, pages = _words(8, 90), []
+    for k in range(150):
+        pages.append(frame + [f"own{k}-{i}" for i in range(30)])
+    for k in (3, 77, 120):
+        pages.append(pages[k][:-1] + ["changed"])
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(_docs(spark, [" ".join(p) for p in pages])).collect()}
+    assert got == {i: {150: 3, 151: 77, 152: 120}.get(i, i) for i in range(153)}
+
+
+def test_equal_rows_are_mixed_and_dropped_as_one(spark):
+    texts = ["a b c d e f"] * 4 + ["g h i", "", None]
+    docs = _docs(spark, texts, ["x", "x", "x", "x", "y", "y", None]).withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id")))
+    mixed = mixing.take_mix(docs)
+    copies = {r.number: r.copies for r in mixing.mix_sources(docs.withColumn("number", F.monotonically_increasing_id()),
+                                                              mixing.word_count(F.col("text"))).select("doc.number", "copies").collect()}
+    assert mixed.columns == docs.columns and abs(mixed.count() - sum(copies.values())) <= 3
+    assert {r.text for r in mixed.collect()} <= set(texts)
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, odd):
     items = [_words(100 + i, 24) for i in range(30)]
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(99, None), (98, "")], "item_id long, text string")

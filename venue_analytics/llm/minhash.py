@@ -11,9 +11,11 @@
    threshold are confirmed on the full sets, best estimates first, and pairs
    that are already connected are passed over.
 4. A large group is cut into blocks.  A few of its members visit every block
-   and tie the blocks together; members still apart from the group's largest
-   component then visit every block too, so no link between components is lost
-   and the work stays near the group's size.
+   and tie the blocks together.  Members still apart from the group's largest
+   component are then dealt into parties, and every party is compared with the
+   residents of every block, so no link between components is lost and no task
+   holds more than a block and a party.
+5. Texts are read again for members of candidate groups only.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venue_analytics.llm.presence import presence, split_rows
 from venue_analytics.llm.words import hashed_words, mix, slices
 from venue_analytics.operators.components import connected_components
 from venue_analytics.session import staged
@@ -33,7 +36,10 @@ from venue_analytics.session import staged
 BANDS, ROWS, HASHES = 45, 7, 320
 #: Estimates this far below the threshold (four standard errors of 320 bits) rule a pair out.
 MARGIN = 0.14
-BLOCK, VISITORS = 256, 8
+#: A block has about this many members, or shingles if its texts are long.
+BLOCK, BLOCK_SHINGLES, VISITORS = 256, 1 << 18, 8
+#: Blocks that are taken as one when parties visit: fewer copies of each text for larger tasks.
+WIDE = 8
 
 _SEED = np.random.default_rng(5)
 _FLIP = _SEED.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -97,10 +103,13 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, print1 long, print2 long, bands array<long>, bits array<long>")
 
 
-def _forest(ids: np.ndarray, part: np.ndarray, sizes: np.ndarray, bits: np.ndarray, sets: list, percent: int) -> list[tuple[int, int]]:
+def _forest(ids: np.ndarray, part: np.ndarray, party: np.ndarray, sizes: np.ndarray, bits: np.ndarray, sets: list,
+            percent: int) -> list[tuple[int, int]]:
     """Confirmed links that connect whatever the threshold connects among these rows.
 
-    Rows of equal ``part`` are connected already.
+    Rows of equal ``part`` are connected already.  With a ``party`` among the
+    rows, its members are compared with the others only; else all rows are
+    compared with each other.
     """
     root = {p: p for p in part.tolist()}
 
@@ -111,14 +120,18 @@ def _forest(ids: np.ndarray, part: np.ndarray, sizes: np.ndarray, bits: np.ndarr
         return x
 
     made, pairs = {}, []
-    for i in range(len(ids) - 1):  # one row against all later ones
-        equal = 1 - np.bitwise_count(bits[i] ^ bits[i + 1:]).sum(axis=1) / HASHES
+    order = np.argsort(party, kind="stable")
+    visitors = int(party.sum())
+    residents = len(ids) - visitors
+    for at in range(residents):  # one row against the party, or against all later ones
+        i, others = order[at], order[residents if visitors else at + 1:]
+        equal = 1 - np.bitwise_count(bits[i] ^ bits[others]).sum(axis=1) / HASHES
         likeness = 2 * equal - 1  # half of the bits agree by chance
-        later = sizes[i + 1:]
-        may = ((likeness >= percent / 100 - MARGIN) & (part[i + 1:] != part[i])
+        later = sizes[others]
+        may = ((likeness >= percent / 100 - MARGIN) & (part[others] != part[i])
                & (100 * np.minimum(later, sizes[i]) >= percent * np.maximum(later, sizes[i])))
         j = np.flatnonzero(may)
-        pairs.append(np.stack([-likeness[j], np.full(len(j), i), j + i + 1]))
+        pairs.append(np.stack([-likeness[j], np.full(len(j), i), others[j]]))
     links = []
     if pairs:
         pairs = np.concatenate(pairs, axis=1)
@@ -137,7 +150,7 @@ def _forest(ids: np.ndarray, part: np.ndarray, sizes: np.ndarray, bits: np.ndarr
 
 
 def _confirmed(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) among rows (block, grp, part, doc_id, text, bits) of equal block and grp."""
+    """Links (a, b) among rows (block, grp, part, party, doc_id, text, bits) of equal block and grp."""
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         links = []
@@ -147,7 +160,7 @@ def _confirmed(rows: DataFrame, words: int, percent: int) -> DataFrame:
             some = table.take(pa.array(at)).combine_chunks()
             sets, begins = shingle_sets(some["text"].combine_chunks() if isinstance(some["text"], pa.ChunkedArray) else some["text"], words)
             bits = np.array(some["bits"].to_pylist(), dtype=np.int64).view(np.uint64)
-            links += _forest(some["doc_id"].to_numpy(), some["part"].to_numpy(), np.diff(begins), bits,
+            links += _forest(some["doc_id"].to_numpy(), some["part"].to_numpy(), some["party"].to_numpy(), np.diff(begins), bits,
                              [sets[a:b] for a, b in zip(begins, begins[1:])], percent)
         return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
@@ -177,33 +190,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     stars = keyed.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     near = keyed.join(stars.select("band", "a"), "band").select("a", F.col("doc_id").alias("b"))
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
-    sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
-    texts = docs.join(groups.join(sizes, "grp"), "doc_id")
-    members = staged(texts.join(reps.select("doc_id", "bits", *prints), "doc_id"), "members")
+    traits = staged(groups.join(reps.select("doc_id", "bits", *prints), "doc_id"), "traits")
+    blocks = F.ceil(F.least(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES), F.count("*") / (2 * VISITORS))).cast("int")
+    sizes = traits.groupBy("grp").agg(F.count("*").alias("members"), blocks.alias("blocks"))
+    sought, _ = split_rows(docs, presence(traits))
+    members = staged(sought.join(traits.join(sizes, "grp"), "doc_id"), "members")
 
     total = members.count()
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     spot = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
     bundles = max(1, total // BLOCK)  # small groups share a task's table
-    own = F.when(F.col("members") <= BLOCK, F.struct(F.lit(-1).cast("long").alias("g"), F.pmod(F.xxhash64("grp"), F.lit(bundles)).cast("int").alias("i")))
-    in_block = lambda i: F.coalesce(own, F.struct(F.col("grp").alias("g"), i.alias("i")))
+    own = F.when(F.col("blocks") <= 1, F.struct(F.lit(-1).cast("long").alias("g"), F.pmod(F.xxhash64("grp"), F.lit(bundles)).cast("int").alias("i")))
     visits = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("members")) < VISITORS
-    everywhere = F.sequence(F.lit(0), blocks - 1)
+    everywhere = lambda n: F.sequence(F.lit(0), n - 1)
     columns = ["grp", "doc_id", "text", "bits"]
-    first = (members.withColumn("i", F.explode(F.when(visits & (blocks > 1), everywhere).otherwise(F.array(spot(blocks)))))
-             .select(in_block(F.col("i")).alias("block"), F.col("doc_id").alias("part"), *columns))
+    first = (members.withColumn("i", F.explode(F.when(visits & (F.col("blocks") > 1), everywhere(F.col("blocks")))
+                                               .otherwise(F.array(spot(F.col("blocks"))))))
+             .select(F.coalesce(own, F.struct(F.col("grp").alias("g"), "i")).alias("block"), F.col("doc_id").alias("part"),
+                     F.lit(0).alias("party"), *columns))
     links = staged(_confirmed(first, words, percent), "links")
 
-    large = members.where(F.col("members") > BLOCK)
+    large = members.where("blocks > 1")
     if not large.isEmpty():
         parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
-        placed = staged(large.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")), "placed")
-        largest = (placed.groupBy("grp", "part").count().groupBy("grp")
-                   .agg(F.max_by("part", F.struct("count", "part")).alias("main")))
-        apart = F.col("part") != F.col("main")
-        second = (placed.join(largest, "grp")
-                  .withColumn("i", F.explode(F.when(apart, everywhere).otherwise(F.array(spot(blocks)))))
-                  .select(F.struct(F.col("grp").alias("g"), "i").alias("block"), "part", *columns))
+        placed = staged(large.select("grp", "doc_id", "members", "blocks").distinct().join(parts, "doc_id", "left")
+                        .withColumn("part", F.coalesce("part", "doc_id")), "placed")
+        main = (placed.groupBy("grp", "part").count().groupBy("grp")
+                .agg(F.max_by("part", F.struct("count", "part")).alias("main"), (F.sum("count") - F.max("count")).alias("apart"))
+                .where("apart > 0"))
+        wide = F.ceil(F.col("blocks") / WIDE).cast("int")
+        parties = F.ceil(wide * F.col("apart") / F.col("members")).cast("int")
+        seats = (placed.join(main, "grp").withColumns({"wide": wide, "parties": parties})
+                 .withColumn("home", spot(F.col("wide"))))
+        at = lambda i, c, party: F.struct(i.alias("i"), c.alias("c"), F.lit(party).alias("party"))
+        stays = F.transform(everywhere(F.col("parties")), lambda c: at(F.col("home"), c, 0))
+        calls = F.transform(everywhere(F.col("wide")), lambda i: at(i, F.pmod(F.xxhash64("doc_id", F.lit(2)), "parties").cast("int"), 1))
+        seats = (seats.withColumn("seat", F.explode(F.when(F.col("part") != F.col("main"), F.concat(stays, calls)).otherwise(stays)))
+                 .select("doc_id", "part", "seat"))
+        second = (large.join(seats, "doc_id")
+                  .select(F.struct("grp", "seat.i", "seat.c").alias("block"), "part", "seat.party", *columns))
         links = links.union(staged(_confirmed(second, words, percent), "links"))
     repeated = (linked.join(classes, prints).groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b"))
                 .where("a < b").select("a", "b"))
@@ -220,11 +244,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     A repeated doc_id stays once.  Documents without shingles or without
     doc_id have no duplicates and all stay.
     """
-    found = near_duplicates(docs, words, percent)
-    ids = found.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    kept = docs.join(ids, "doc_id").select(*docs.columns, "_rows")
-    return (kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["doc_id"])).drop("_rows")
-            .unionByName(docs.where("doc_id is null")))
+    found = near_duplicates(docs, words, percent).where("doc_id is not null")
+    touched = staged(found.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+                     .where("not kept or copies > 1"), "touched")
+    maybe, untouched = split_rows(docs, presence(touched))
+    repeated = maybe.join(touched.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (untouched.unionByName(maybe.join(touched.select("doc_id"), "doc_id", "left_anti"))
+            .unionByName(repeated.select(*docs.columns)))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
