@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from venue_analytics.operators.models import client_segments
 from venue_analytics.plans import models as M
 from venue_analytics.plans.visits import clean
 from venue_analytics.sources.tables import Tables
@@ -54,3 +55,15 @@ def test_visit_forecast_beats_weekday_baseline(spark, sf):
     assert row["e"] <= 1.1 * row["b"]
     assert pred.where(F.col("predicted") < 0).count() == 0
     assert pred.select("date").distinct().count() == (dt.date(2025, 12, 31) - dt.date(2025, 12, 1)).days + 1
+
+
+def test_clients_with_more_taken_back_than_spent_get_a_segment(spark):
+    visits = spark.createDataFrame(
+        [(c, "club", dt.datetime(2025, 1, d), 60 * d, "Полный день") for c in "abcdef" for d in (1, 2)],
+        "id_client string, id_club string, dt_entry timestamp_ntz, duration long, nomenklature_name string")
+    docs = spark.createDataFrame([("1", "a", -49), ("2", "b", 49), ("3", "c", 7)],
+                                 "sale_id string, client_id string, total_amount int")
+    rows = {r["client_id"]: r for r in client_segments(visits, docs, k=2).collect()}
+    assert sorted(rows) == list("abcdef")
+    assert rows["a"]["spend"] == -rows["b"]["spend"] == -3.912
+    assert all(r["segment"] in (0, 1) for r in rows.values())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from venue_analytics.functions.text import visit_type
 from venue_analytics.operators.flatten import distinct_documents
 from venue_analytics.functions.time import event_ts
+from venue_analytics.session import staged
 
 # Weeks of history whose same-weekday values give a forecast.
 FORECAST_WEEKS = 13
@@ -108,7 +109,10 @@ def churn_scores(visits: DataFrame, sale_docs: DataFrame, cutoff: dt.date,
 
 
 def client_segments(visits: DataFrame, sale_docs: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
-    """Behavioural segments of clients (k-means over standardised visit and spend features)."""
+    """Behavioural segments of clients (k-means over standardised visit and spend features).
+
+    Visits, days and spend count by their logarithm; spend below zero counts like as much spend, with its sign.
+    """
     day = F.to_date("dt_entry")
     vt = visit_type("nomenklature_name")
     feats = (visits.groupBy(F.col("id_client").alias("client_id"))
@@ -121,7 +125,8 @@ def client_segments(visits: DataFrame, sale_docs: DataFrame, k: int = 5, seed: i
              .groupBy("client_id").agg(F.sum("total_amount").cast("double").alias("spend")))
     feats = feats.join(spend, "client_id", "left").fillna(0.0, subset=["spend"])
     cols = ["visits", "days", "avg_minutes", "full_share", "season_share", "clubs", "spend"]
-    feats = feats.withColumns({c: F.log1p(F.col(c).cast("double")) for c in ["visits", "days", "spend"]})
+    logs = {c: F.signum(c) * F.log1p(F.abs(F.col(c).cast("double"))) for c in ["visits", "days", "spend"]}
+    feats = staged(feats.withColumns(logs), "client-features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
