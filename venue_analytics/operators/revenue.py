@@ -84,25 +84,32 @@ def classify_sale_lines(lines: DataFrame, products: DataFrame, rules: DataFrame,
     distinct (category, share).  The bar's division is reported as the café,
     and every café row is a tenant row.  With ``dedupe_lines`` rows equal in
     every output column collapse, as the published reports do.
+
+    Categories are settled per product record.  The lines, many more than
+    products, are made distinct sale by sale before they take them, so no task
+    holds more than its share of the sales, however few products they name.
     """
     tenant_map = (division_rule_matches(products, rules)
                   .select("division", F.col("category").alias("rule_category"),
                           F.col("revenue_share").alias("rule_share"))
                   .distinct())
-    with_division = lines.join(products.select("product_id", "division"), "product_id", "inner")
-    joined = with_division.join(tenant_map, "division", "left")
+    joined = products.select("product_id", "division").join(tenant_map, "division", "left")
     matched = F.col("rule_category").isNotNull()
     category = F.when(matched, F.col("rule_category")).otherwise(F.col("division"))
     category = F.when(F.col("division") == F.lit(BAR_DIVISION), F.lit(CAFE_CATEGORY)).otherwise(category)
-    out = joined.select(
+    categories = joined.select(
+        "product_id", "division", category.alias("category"),
+        F.when(matched, F.col("rule_share")).otherwise(F.lit(100)).cast("int").alias("revenue_share"),
+        (matched | F.coalesce(category == F.lit(CAFE_CATEGORY), F.lit(False))).alias("is_tenant"))
+    sold = lines.select("club_id", "sale_id", "dt", "product_id", "count", "discount", "price", "total_piece")
+    if dedupe_lines:
+        sold, categories = sold.repartition("sale_id").distinct(), categories.distinct()
+    return sold.join(categories, "product_id").select(
         "club_id", "sale_id",
         F.to_date("dt").alias("sale_date"),
         "dt", "product_id", "division", "count", "discount", "price",
         F.col("total_piece").alias("amount"),
-        category.alias("category"),
-        F.when(matched, F.col("rule_share")).otherwise(F.lit(100)).cast("int").alias("revenue_share"),
-        (matched | F.coalesce(category == F.lit(CAFE_CATEGORY), F.lit(False))).alias("is_tenant"))
-    return out.distinct() if dedupe_lines else out
+        "category", "revenue_share", "is_tenant")
 
 
 def sale_line_categories(sale_docs: DataFrame, rules: DataFrame) -> DataFrame:
