@@ -30,3 +30,11 @@ def test_lines_become_distinct_sale_by_sale(spark):
     # a sale's lines lie together before they are compared, so no task collects all lines that it reads
     assert "hashpartitioning(sale_id" in out._jdf.queryExecution().executedPlan().toString()
     assert revenue.classify_sale_lines(lines, products, rules, dedupe_lines=False).count() == 3 * 3 + 2
+
+
+def test_first_division_of_a_rule_needs_no_sorted_lines(spark):
+    lines, products, rules = _tables(spark)
+    out = revenue.tenant_division(lines, products, rules)
+    assert sorted((r["rule_order"], r["division"]) for r in out.collect()) == [(1, "Бар"), (2, "Бар")]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(dt" in plan and "LeftSemi" in plan

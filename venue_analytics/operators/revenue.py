@@ -293,9 +293,16 @@ def tenant_division(lines: DataFrame, products: DataFrame, rules: DataFrame) ->
     First means smallest sale time, then sale id, then division.
     """
     rule_hits = division_rule_matches(products, rules).select("division", "rule_order", "pattern")
-    with_division = lines.join(products.select("product_id", "division"), "product_id", "inner")
-    hits = with_division.join(rule_hits, "division", "inner")
-    first = (hits.groupBy("club_id", "rule_order", "pattern")
+    hits = (lines.select("club_id", "dt", "sale_id", "product_id")
+            .join(products.select("product_id", "division").join(rule_hits.select("division").distinct(), "division"), "product_id"))
+    # times are compared first, which needs no sorting; only lines of a division's first moment go on
+    earliest = (hits.groupBy(F.col("club_id").alias("_club"), F.col("division").alias("_division"))
+                .agg(F.max(F.col("dt").isNull()).alias("_unknown"), F.min("dt").alias("_dt"))
+                .select("_club", "_division", F.when(~F.col("_unknown"), F.col("_dt")).alias("_dt")))
+    at_first = (F.col("club_id").eqNullSafe(F.col("_club")) & (F.col("division") == F.col("_division"))
+                & F.col("dt").eqNullSafe(F.col("_dt")))
+    first = (hits.join(F.broadcast(earliest), at_first, "left_semi").join(rule_hits, "division")
+             .groupBy("club_id", "rule_order", "pattern")
              .agg(F.min(F.struct("dt", "sale_id", "division")).alias("first")))
     return first.select("club_id", "rule_order", "pattern", F.col("first.division").alias("division"))
 
