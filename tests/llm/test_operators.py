@@ -212,6 +212,17 @@ def test_class_model_counts_and_beats_single_words(spark, odd):
     assert class_model.score_texts(odd.select("doc_id", "text"), odd.select("text").limit(0)).count() == odd.count()
 
 
+def test_every_frequent_word_has_a_class_of_its_own(spark):
+    # made-up nouns follow "the", verbs follow "to"; rare ones all end alike, and over 511 words are more frequent
+    words = {kind: [f"{kind}{i}ing" for i in range(300)] for kind in ("noun", "verb")}
+    pairs = [f"the {n} to {v}" for n, v in zip(words["noun"], words["verb"])]
+    right, wrong = " ".join(pairs), " ".join(f"the {v} to {n}" for n, v in zip(words["noun"], words["verb"]))
+    docs = _docs(spark, [right, wrong])
+    others = " ".join([*(f"the noun{i % 50} to verb{i % 47}" for i in range(1000)), *(f"other{i}" for i in range(600))])
+    score = {r.doc.doc_id: r.score for r in class_model.score_texts(docs, _docs(spark, [right, others, others] * class_model.OFTEN)).collect()}
+    assert score[0] > score[1] + 300  # each of the 600 words is likelier by half a digit at least
+
+
 def test_repeated_passages(spark, odd):
     common, almost = _words(50, 60), _words(51, 90)
     changed = [w if i != 45 else "other" for i, w in enumerate(almost)]
