@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.time import parse_local_ts
+from venue_analytics.session import staged
 
 # Largest pause between visits of one session, in minutes.
 SESSION_GAP_MINUTES = 30
@@ -65,10 +66,10 @@ def client_history_versions(raw_visits: DataFrame) -> DataFrame:
 
     Rows are ordered by arrival, then visit id (then the details, for a stable
     order); a row whose details differ from the previous row's starts a version.
+    Copies of a row lie side by side and never start one, so they can stay.
     """
-    rows = (raw_visits.withColumn("arrival", parse_local_ts("date_of_arrival"))
+    rows = (raw_visits.select("client_id", "visit_id", *DETAILS, parse_local_ts("date_of_arrival").alias("arrival"))
             .where(F.col("arrival").isNotNull())
-            .distinct()
             .withColumn("bucket", F.to_date("arrival")))
     order = ["arrival", "visit_id"] + DETAILS
     in_bucket = Window.partitionBy("client_id", "bucket").orderBy(*order)
@@ -90,8 +91,9 @@ def client_history_versions(raw_visits: DataFrame) -> DataFrame:
     rows = (rows.join(offsets.select("client_id", "bucket", "offset"), ["client_id", "bucket"])
             .withColumn("version", (F.col("offset") + F.sum("is_start").over(
                 in_bucket.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))
-    versions = (rows.where(F.col("is_start") == 1)
-                .select("client_id", "version", *DETAILS, F.col("arrival").alias("valid_from")))
+    # stored, as each version is also read as the end of the one before
+    versions = staged(rows.where(F.col("is_start") == 1)
+                      .select("client_id", "version", *DETAILS, F.col("arrival").alias("valid_from")), "client-versions")
     nxt = versions.select("client_id", (F.col("version") - 1).alias("version"),
                           F.col("valid_from").alias("valid_to"))
     out = versions.join(nxt, ["client_id", "version"], "left")
