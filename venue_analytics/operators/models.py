@@ -93,18 +93,18 @@ def churn_scores(visits: DataFrame, sale_docs: DataFrame, cutoff: dt.date,
 
     A gradient-boosted tree classifier learns from the clients selected by
     ``is_training`` (labels: no visit from ``cutoff`` on) and scores everyone
-    eligible.
+    eligible.  Features are stored first, as training reads them many times.
     """
     feats = churn_features(visits, sale_docs, cutoff)
     returned = (visits.where(F.col("dt_entry") >= F.lit(cutoff).cast("timestamp_ntz"))
                 .select(F.col("id_client").alias("client_id")).distinct().withColumn("back", F.lit(1)))
-    labelled = (feats.join(returned, "client_id", "left")
-                .withColumn("label", F.when(F.col("back").isNull(), 1.0).otherwise(0.0)))
+    labelled = staged(feats.join(returned, "client_id", "left")
+                      .withColumn("label", F.when(F.col("back").isNull(), 1.0).otherwise(0.0)), "client-features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed)])
     model = pipe.fit(labelled.where(is_training))
-    scored = model.transform(feats)
+    scored = model.transform(labelled)
     return scored.select("client_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 
