@@ -233,6 +233,36 @@ def test_repeated_passages(spark, odd):
     assert passages.repeated_passages(odd).count() == 0 == passages.repeated_passages(odd.limit(0)).count()
 
 
+def test_passages_around_a_common_sentence(spark):
+    """Whichever of the earlier texts with the sentence shares the passage, it is found; one changed word does no harm."""
+    sentence = _words(60, 40)
+    own = [(_words(2000 + k, 12, 10**6), _words(3000 + k, 12, 10**6)) for k in range(30)]
+    first = [before + sentence + after for before, after in own]
+    again = [_words(4000 + k, 30, 10**6) + t + _words(5000 + k, 30, 10**6) for k, t in enumerate(first)]
+    got = {(r.doc_id, r.other_id) for r in passages.repeated_passages(_docs(spark, [" ".join(t) for t in first + again])).collect()}
+    assert got == {(30 + k, k) for k in range(30)}
+
+
+def test_shared_stretches_equal_sets_of_shingles():
+    r = np.random.default_rng(3)
+    size = passages.WORDS - passages.SHINGLE + 1
+    shingles = lambda w, s: {tuple(w[s + k:s + k + passages.SHINGLE].tolist()) for k in range(size)}
+    for n in range(300):
+        a = r.permutation(60000)[:112].astype(np.uint16)
+        b, where = a.copy(), int(r.integers(20, 95))
+        b = [b, np.delete(b, where), np.insert(b, where, 60001)][n % 3][:112]
+        b[r.integers(0, len(b), n % 4)] = 60002
+        b[56:61] = a[56:61]  # the anchor
+        back, length, alike = passages.shared_stretches(
+            pa.array([a.tobytes()]), np.array([56]), pa.array([b.tobytes()]), np.array([56]))
+        best = max(len(p & q) / len(p | q) for s in range(11, 57) if s + passages.WORDS <= len(b)
+                   for p, q in [(shingles(a, s), shingles(b, s))])
+        if length[0] > passages.WORDS or best >= passages.SIMILAR:
+            assert abs(alike[0] - best) < 1e-9
+        else:
+            assert alike[0] < passages.SIMILAR
+
+
 def test_token_counts_equal_greedy_matching(spark, odd):
     r = random.Random(4)
     tokens = {bytes(r.choices(b" abcd", k=r.randrange(1, 7))) for _ in range(300)}
